@@ -8,8 +8,6 @@ is a folder holding the MLlib model and both dictionaries.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,10 +123,6 @@ def _rank(scored: DataFrame, user_col: str, item_col: str, n_col: str | int) ->
     return ranked.where(F.col("rank") <= limit)
 
 
-def _bucket_k(k: int) -> int:
-    return 1 << max(0, math.ceil(math.log2(max(k, 1))))
-
-
 def _recommend_by_k(model: ALSModel, wanted: DataFrame) -> DataFrame:
     """MLlib top-k per user where k varies by user.
 
@@ -139,7 +133,7 @@ def _recommend_by_k(model: ALSModel, wanted: DataFrame) -> DataFrame:
     """
     with_bucket = wanted.select(
         "user_index",
-        F.shiftleft(F.lit(1), F.ceil(F.log2(F.greatest(F.col("k"), F.lit(1)))).cast("int")).alias("_kb"),
+        F.expr("shiftleft(1, cast(ceil(log2(greatest(k, 1))) as int))").alias("_kb"),
     )
     buckets = sorted(r[0] for r in with_bucket.select("_kb").distinct().collect())
     out = None

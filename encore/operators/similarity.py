@@ -175,3 +175,76 @@ def nearest_neighbors(neighbors: DataFrame, entity: str = "msno", k: int = 20, u
 def capped_features(df: DataFrame, feature: str, max_holders: int) -> DataFrame:
     """Features held by at most max_holders entities."""
     return degrees(df, feature, "_fd").where(F.col("_fd") <= max_holders).select(feature)
+
+
+def approx_neighbor_table(
+    df: DataFrame,
+    entity: str,
+    feature: str,
+    k: int,
+    max_feature_degree: int = 64,
+    window: int = 32,
+    candidates: int = 60,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Approximate top-k neighbour lists with exact similarities.
+
+    1. Candidate pairs. A light feature (held by at most
+       max_feature_degree entities) pairs all of its holders, as in the
+       exact kernel. A heavy feature pairs each holder only with its
+       ``window`` least-held holders (lowest degree, then ID), in both
+       directions: those are the partners a shared heavy feature
+       favours most, since cosine divides by the partner's degree. The
+       pair volume is thus at most max_feature_degree + 2 * window
+       times the row count, however heavy a feature is.
+    2. Each entity keeps its best ``candidates`` pairs by the partial
+       shared count, plus its self pair.
+    3. Each candidate's exact shared count is recomputed from the full
+       data by matching the entity's features against the candidate's
+       rows, which costs ``candidates`` times the row count.
+    4. Lists are ranked by the exact quantised cosine and cut at k.
+
+    A pair can be missed only when it shares nothing but heavy features
+    and lies outside their windows; every returned similarity is exact.
+    """
+    base = df.select(entity, feature)
+    deg = degrees(base, entity, "_d")
+    fdeg = degrees(base, feature, "_fd")
+    tagged = base.join(deg, entity).join(fdeg, feature)
+    light = tagged.where(F.col("_fd") <= max_feature_degree).select(entity, feature)
+    heavy = tagged.where(F.col("_fd") > max_feature_degree)
+
+    light_pairs = cosine_pairs(light, entity, feature, "_other", block_rows).select(entity, "_other", "shared")
+    # Heavy features: pair every holder with the feature's window of least-held holders.
+    w_low = Window.partitionBy(feature).orderBy(F.col("_d").asc(), F.col(entity).asc())
+    low = (
+        heavy.withColumn("_r", F.row_number().over(w_low))
+        .where(F.col("_r") <= window)
+        .select(feature, F.col(entity).alias("_low"))
+    )
+    fwd = heavy.select(feature, entity).join(low, feature).select(feature, entity, F.col("_low").alias("_other"))
+    bwd = fwd.select(feature, F.col("_other").alias(entity), F.col(entity).alias("_other"))
+    heavy_pairs = (
+        fwd.unionByName(bwd)
+        .distinct()
+        .groupBy(entity, "_other")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    partial = light_pairs.unionByName(heavy_pairs).groupBy(entity, "_other").agg(F.sum("shared").alias("shared"))
+    partial = partial.join(deg, entity).join(deg.select(F.col(entity).alias("_other"), F.col("_d").alias("_do")), "_other")
+    partial = partial.withColumn("q", quantized_cosine("shared", "_d", "_do"))
+    w = Window.partitionBy(entity).orderBy(F.col("q").desc(), F.col("_other").asc())
+    cand = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= candidates).select(entity, "_other")
+    selfs = base.select(entity).distinct().select(entity, F.col(entity).alias("_other"))
+    cand = cand.unionByName(selfs).distinct()
+    # Exact shared counts of the candidates.
+    held = base.select(F.col(entity).alias("_other"), F.col(feature))
+    shared = (
+        cand.join(base, entity)
+        .join(held, ["_other", feature], "left_semi")
+        .groupBy(entity, "_other")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    exact = shared.join(deg, entity).join(deg.select(F.col(entity).alias("_other"), F.col("_d").alias("_do")), "_other")
+    sim = exact.select(entity, "_other", quantized_cosine("shared", "_d", "_do").alias("q"))
+    return top_neighbors(sim, entity, "_other", k)

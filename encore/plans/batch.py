@@ -43,6 +43,7 @@ from encore.operators import (
 )
 from encore.operators import als as als_ops
 from encore.operators.serving import longest_length
+from encore.operators.similarity import approx_neighbor_table
 from encore.plans.pipeline import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS, Pipeline
 from encore.sources import LISTENS_SCHEMA, NEIGHBOR_SCHEMAS, read_table, write_table
 
@@ -264,6 +265,13 @@ def user_neighbors_capped(spark: SparkSession, data_dir: str, max_listeners: int
     return top_neighbors(sim, "msno", "other_msno", USER_NEIGHBORS)
 
 
+def approx_song_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate song neighbour lists with exact similarities, at a
+    cost linear in the training rows (see approx_neighbor_table)."""
+    p = _p(spark, data_dir)
+    return approx_neighbor_table(p.train, "song_id", "msno", SONG_NEIGHBORS)
+
+
 def user_neighbors_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """User neighbour table over all interactions."""
     p = _p(spark, data_dir)

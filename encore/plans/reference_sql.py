@@ -383,3 +383,38 @@ SELECT
   (SELECT COUNT(DISTINCT song_id) FROM train) AS train_songs,
   (SELECT COUNT(*) FROM user_sim) AS user_pairs,
   (SELECT COUNT(*) FROM song_sim) AS song_pairs"""
+
+STREAM_INGEST_LISTENS_SQL = _with(_BASE) + """
+SELECT * EXCLUDE (_c) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY arrival_time) AS _c FROM usable
+) WHERE _c = 1"""
+
+STREAM_INTERACTIONS_UPSERT_SQL = _with(_BASE) + """
+SELECT msno, song_id,
+       CAST(COALESCE(MAX(CASE WHEN target IN (0, 1) THEN target END), 0) AS INTEGER) AS target,
+       CAST(COUNT(DISTINCT event_id) AS BIGINT) AS plays,
+       MIN(event_time) AS first_listen, MAX(event_time) AS last_listen
+FROM usable GROUP BY msno, song_id"""
+
+STREAM_SONG_PLAYS_HOURLY_SQL = """
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY arrival_time) AS _c FROM listens
+  ) WHERE _c = 1
+),
+counted AS (
+  SELECT song_id, msno, event_id, epoch_us(arrival_time) AS arrival_us,
+         epoch_us(event_time) - (epoch_us(event_time) % 3600000000) AS window_us
+  FROM firsts
+  WHERE song_id IS NOT NULL AND song_id <> '' AND event_time IS NOT NULL
+)
+SELECT song_id, make_timestamp(window_us) AS window_start,
+       CAST(COUNT(DISTINCT event_id) AS BIGINT) AS plays,
+       CAST(COUNT(DISTINCT CASE WHEN msno IS NOT NULL AND msno <> '' THEN msno END) AS BIGINT) AS listeners
+FROM counted
+WHERE arrival_us < window_us + 3 * CAST(3600000000 AS BIGINT)
+GROUP BY song_id, window_us"""
+
+STREAM_SERVE_REQUESTS_SONG_CF_SQL = SERVE_REQUESTS_SONG_CF_SQL
+
+STREAM_SONG_NEIGHBORS_SQL = BUILD_SONG_NEIGHBORS_SQL
