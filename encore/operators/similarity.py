@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from encore.functions import quantized_cosine, q_from_similarity, similarity_from_q
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 256
+DEFAULT_PAIR_ROWS_PER_TASK = 4_000_000
 
 
 def degrees(df: DataFrame, key: str, name: str = "d") -> DataFrame:
@@ -48,16 +49,33 @@ def l2_normalize(df: DataFrame, by: str, other: str, weight_col: str | None = No
 
 
 def _tag_blocks(df: DataFrame, entity: str, feature: str, block_rows: int) -> DataFrame:
-    """Rows (feature, entity, d_entity, _nb, _blk): the entity's degree,
-    the feature's block count and the entity's block within the feature."""
+    """Rows (feature, entity, _d, _fd, _nb, _blk): the entity's degree, the
+    feature's degree and block count, and the entity's block within it."""
     ent_deg = degrees(df, entity, "_d")
     feat_deg = degrees(df, feature, "_fd").select(
-        feature, F.greatest(F.lit(1), F.ceil(F.col("_fd") / F.lit(block_rows))).cast("int").alias("_nb")
+        feature, "_fd", F.greatest(F.lit(1), F.ceil(F.col("_fd") / F.lit(block_rows))).cast("int").alias("_nb")
     )
     tagged = df.join(ent_deg, entity).join(feat_deg, feature)
     return tagged.withColumn("_blk", F.pmod(F.xxhash64(F.col(entity)), F.col("_nb")).cast("int"))
 
 
+def pair_partitions(df: DataFrame, feature: str, rows_per_task: int = DEFAULT_PAIR_ROWS_PER_TASK) -> int:
+    """Partitions for the pair join, sized by its output.
+
+    The self join emits sum(d^2) rows over the features' degrees d,
+    which can exceed the input by orders of magnitude. Adaptive
+    execution sizes partitions by the join's input, so the join stage
+    gets an explicit count: at least the session's shuffle partitions
+    and four tasks per core (a hot block never holds up the stage), and
+    enough that each task emits about rows_per_task pairs. The sum is
+    one small aggregate over the feature degrees.
+    """
+    spark = df.sparkSession
+    floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    est = degrees(df, feature, "_fd").agg(F.sum(F.col("_fd") * F.col("_fd"))).first()[0] or 0
+    return max(floor, -(-int(est) // (2 * rows_per_task)))
+
+
 def cosine_pairs(
     df: DataFrame,
     entity: str,
@@ -66,6 +84,7 @@ def cosine_pairs(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     pair_features: DataFrame | None = None,
     left_entities: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Every ordered pair of entities sharing at least one feature, self
     pairs included: entity, other, shared, q, similarity.
@@ -73,6 +92,12 @@ def cosine_pairs(
     df holds one row per (entity, feature). q is the quantised cosine
     floor(shared / sqrt(d_a * d_b) * 1e9 + 0.5) and similarity = q / 1e9.
 
+    Since shared is symmetric, the join emits each unordered pair once
+    (a <= b) and the counted pairs are mirrored afterwards, which halves
+    the rows to aggregate. Both sides are hash-partitioned on the block
+    key (feature, left block, right block) into ``partitions`` tasks
+    (pair_partitions() by default).
+
     pair_features, if given, restricts which features count towards
     shared (degrees still count every feature). left_entities, if
     given, restricts the left side to those entities, which keeps the
@@ -83,6 +108,8 @@ def cosine_pairs(
     tagged = _tag_blocks(base, entity, feature, block_rows)
     if pair_features is not None:
         tagged = tagged.join(pair_features.select(feature).distinct(), feature, "left_semi")
+    n = partitions or pair_partitions(tagged.select(entity, feature), feature)
+    keys = [feature, "_bl", "_br"]
     left_src = tagged
     if left_entities is not None:
         left_src = tagged.join(left_entities.select(entity).distinct(), entity, "left_semi")
@@ -92,17 +119,33 @@ def cosine_pairs(
         F.col("_d").alias("_da"),
         F.col("_blk").alias("_bl"),
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_br"),
-    )
+    ).repartition(n, *keys)
     right = tagged.select(
         feature,
         F.col(entity).alias("_b"),
         F.col("_d").alias("_db"),
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bl"),
         F.col("_blk").alias("_br"),
-    )
-    pairs = left.join(right, [feature, "_bl", "_br"]).groupBy("_a", "_b", "_da", "_db").agg(
-        F.count(F.lit(1)).alias("shared")
-    )
+    ).repartition(n, *keys)
+    joined = left.join(right, keys)
+
+    def counted(j: DataFrame) -> DataFrame:
+        return j.groupBy("_a", "_b").agg(
+            F.count(F.lit(1)).alias("shared"), F.max("_da").alias("_da"), F.max("_db").alias("_db")
+        )
+
+    if left_entities is None:
+        half = counted(joined.where(F.col("_a") <= F.col("_b")))
+        # Mirror in one pass over the counted pairs (a union would plan
+        # the join and aggregate twice).
+        fwd = F.struct(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col("_da").alias("da"), F.col("_db").alias("db"))
+        bwd = F.struct(F.col("_b").alias("a"), F.col("_a").alias("b"), F.col("_db").alias("da"), F.col("_da").alias("db"))
+        both = F.when(F.col("_a") == F.col("_b"), F.array(fwd)).otherwise(F.array(fwd, bwd))
+        pairs = half.select("shared", F.explode(both).alias("_p")).select(
+            F.col("_p.a").alias("_a"), F.col("_p.b").alias("_b"), "shared", F.col("_p.da").alias("_da"), F.col("_p.db").alias("_db")
+        )
+    else:
+        pairs = counted(joined)
     q = quantized_cosine("shared", "_da", "_db")
     return pairs.select(
         F.col("_a").alias(entity),

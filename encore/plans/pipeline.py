@@ -76,7 +76,13 @@ class Pipeline:
     # Derived stages (in-plan) ---------------------------------------------
     @cached_property
     def interactions(self) -> DataFrame:
-        return listen_interactions(self.listens(["event_id", "msno", "song_id", "target"]))
+        """Interactions, checkpointed once: nearly every later stage reads
+        them, often several times in one plan, and the checkpoint keeps
+        the listen log from being scanned and aggregated again."""
+        from encore.plans.workspace import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        return listen_interactions(self.listens(["event_id", "msno", "song_id", "target"])).checkpoint(eager=True)
 
     @cached_property
     def train(self) -> DataFrame:
