@@ -63,7 +63,11 @@ class Workspace:
             if _conf(spark, "spark.checkpoint.dir"):
                 parent = _conf(spark, "spark.checkpoint.dir").rstrip("/")
             base = f"{parent}/encore-workspace"
-        key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+        # Keyed by the data folder and the library version, so a newer
+        # layout never resumes from state written by an older one.
+        from encore import __version__
+
+        key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode("utf-8")).hexdigest()[:12]
         checkpoint_dir(spark)
         return cls(f"{base.rstrip('/')}/{key}")
 
