@@ -23,12 +23,16 @@ def listen_interactions(
 
     target is the largest 0/1 target of the pair (0 when none is valid);
     plays counts distinct events, so a redelivered event counts once.
-    Repeated rows change nothing. Both aggregates are computed with a
-    map-side partial aggregation, and the pair key spreads a hot song
-    over many tasks.
+    Repeated rows change nothing.
+
+    The log is hash-partitioned once on the pair. That one shuffle
+    serves both levels of the distinct count; Spark's default plan would
+    shuffle on (pair, event) and then again on the pair, moving nearly
+    every row twice. Pair keys are never hot (one member's plays of one
+    song), and the pair key spreads a chart song over all tasks.
     """
     usable = usable_listens(listens.select(user_col, item_col, "target", event_col), user_col, item_col)
-    return usable.groupBy(user_col, item_col).agg(
+    return usable.repartition(user_col, item_col).groupBy(user_col, item_col).agg(
         F.coalesce(F.max(valid_target("target")), F.lit(0)).cast("int").alias("target"),
         F.count_distinct(F.col(event_col)).alias("plays"),
     )

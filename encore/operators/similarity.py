@@ -184,6 +184,24 @@ def top_neighbors(
     )
 
 
+def ordinal_ids(df: DataFrame, col: str, id_col: str = "_id") -> DataFrame:
+    """A 64-bit surrogate for each distinct value of col whose order is
+    the binary order of the values: col, id_col.
+
+    A distributed sort numbers the values; the table is checkpointed so
+    every later join sees the same numbers. Pairs of 8-byte surrogates
+    are much cheaper to shuffle and aggregate than pairs of long string
+    IDs, and sorting by the surrogate sorts by the ID.
+    """
+    return (
+        df.select(col)
+        .distinct()
+        .orderBy(col)
+        .withColumn(id_col, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
 def neighbor_table(
     df: DataFrame,
     entity: str,
@@ -193,10 +211,20 @@ def neighbor_table(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     pair_features: DataFrame | None = None,
 ) -> DataFrame:
-    """cosine_pairs followed by top_neighbors."""
-    other = f"other_{entity}"
-    sim = cosine_pairs(df, entity, feature, other, block_rows, pair_features)
-    return top_neighbors(sim, entity, other, k, include_self)
+    """Each entity's k most similar entities: entity, neighbor_<entity>,
+    similarity, rank.
+
+    Entities are replaced by ordinal surrogates for the pair kernel and
+    the list cut, and mapped back only for the k rows kept per entity.
+    """
+    ids = ordinal_ids(df, entity)
+    enc = df.select(entity, feature).join(ids, entity).select(F.col("_id").alias("_e"), feature)
+    pf = pair_features
+    sim = cosine_pairs(enc, "_e", feature, "_o", block_rows, pf)
+    lists = top_neighbors(sim, "_e", "_o", k, include_self, neighbor_col="_n")
+    back = ids.select(F.col("_id").alias("_e"), F.col(entity))
+    back_n = ids.select(F.col("_id").alias("_n"), F.col(entity).alias(f"neighbor_{entity}"))
+    return lists.join(back, "_e").join(back_n, "_n").select(entity, f"neighbor_{entity}", "similarity", "rank")
 
 
 def nearest_neighbors(neighbors: DataFrame, entity: str = "msno", k: int = 20, users: DataFrame | None = None) -> DataFrame:

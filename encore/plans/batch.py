@@ -43,7 +43,7 @@ from encore.operators import (
 )
 from encore.operators import als as als_ops
 from encore.operators.serving import longest_length
-from encore.operators.similarity import approx_neighbor_table
+from encore.operators.similarity import approx_neighbor_table, neighbor_table
 from encore.plans.pipeline import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS, Pipeline
 from encore.sources import LISTENS_SCHEMA, NEIGHBOR_SCHEMAS, read_table, write_table
 
@@ -261,8 +261,7 @@ def user_neighbors_capped(spark: SparkSession, data_dir: str, max_listeners: int
     members do not count as shared; bounds the pairs chart hits create."""
     p = _p(spark, data_dir)
     train = p.train
-    sim = cosine_pairs(train, "msno", "song_id", "other_msno", pair_features=capped_features(train, "song_id", max_listeners))
-    return top_neighbors(sim, "msno", "other_msno", USER_NEIGHBORS)
+    return neighbor_table(train, "msno", "song_id", USER_NEIGHBORS, pair_features=capped_features(train, "song_id", max_listeners))
 
 
 def approx_song_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from encore.operators import (
     encode,
     implicit_weights,
     listen_interactions,
-    top_neighbors,
+    neighbor_table,
     train_sample,
 )
 from encore.operators import als as als_ops
@@ -109,10 +109,12 @@ class Pipeline:
         return cosine_pairs(df, "song_id", "msno", "other_song_id")
 
     def compute_user_neighbors(self, source: DataFrame | None = None, k: int = USER_NEIGHBORS) -> DataFrame:
-        return top_neighbors(self.user_similarity(source), "msno", "other_msno", k)
+        df = self.train if source is None else source
+        return neighbor_table(df, "msno", "song_id", k)
 
     def compute_song_neighbors(self, source: DataFrame | None = None, k: int = SONG_NEIGHBORS, include_self: bool = True) -> DataFrame:
-        return top_neighbors(self.song_similarity(source), "song_id", "other_song_id", k, include_self)
+        df = self.train if source is None else source
+        return neighbor_table(df, "song_id", "msno", k, include_self)
 
     # Stored stages ---------------------------------------------------------
     def _store(self, name: str, df: DataFrame, schema) -> DataFrame:
