@@ -210,17 +210,23 @@ def neighbor_table(
     include_self: bool = True,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     pair_features: DataFrame | None = None,
+    left_entities: DataFrame | None = None,
 ) -> DataFrame:
     """Each entity's k most similar entities: entity, neighbor_<entity>,
     similarity, rank.
 
     Entities are replaced by ordinal surrogates for the pair kernel and
     the list cut, and mapped back only for the k rows kept per entity.
+    left_entities, if given, computes only those entities' lists; a
+    list depends only on its own entity's pairs, so they are identical
+    to the rows of the full table.
     """
     ids = ordinal_ids(df, entity)
     enc = df.select(entity, feature).join(ids, entity).select(F.col("_id").alias("_e"), feature)
-    pf = pair_features
-    sim = cosine_pairs(enc, "_e", feature, "_o", block_rows, pf)
+    left = None
+    if left_entities is not None:
+        left = left_entities.select(entity).distinct().join(ids, entity).select(F.col("_id").alias("_e"))
+    sim = cosine_pairs(enc, "_e", feature, "_o", block_rows, pair_features, left_entities=left)
     lists = top_neighbors(sim, "_e", "_o", k, include_self, neighbor_col="_n")
     back = ids.select(F.col("_id").alias("_e"), F.col(entity))
     back_n = ids.select(F.col("_id").alias("_n"), F.col(entity).alias(f"neighbor_{entity}"))

@@ -37,6 +37,7 @@ from encore.operators import (
     user_based_candidates,
     validate_listens as _validate_listens,
     with_names,
+    history,
     answerable_requests,
     rank_candidates,
     answer_requests,
@@ -373,13 +374,20 @@ def eval_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cf_precision(p: Pipeline, model: str) -> DataFrame:
+    """Per-draw precision. Only the neighbour lists the drawn members'
+    scores read are computed: theirs (user-based) or those of their
+    training songs (item-based). Each equals its row in the full
+    neighbour table, at a cost proportional to the draws."""
     draws = _draws(p)
     truth = ground_truth(p.interactions, draws)
-    drawn = draws.select("msno")
+    drawn = draws.select("msno").distinct()
     if model == "user_cf":
-        recs = top_n(_user_cf_candidates(p, users=drawn), LIST_LENGTH)
+        nbr = neighbor_table(p.train, "msno", "song_id", USER_NEIGHBORS, left_entities=drawn)
+        recs = top_n(user_based_candidates(p.train, nbr, drawn), LIST_LENGTH)
     else:
-        recs = top_n(_song_cf_candidates(p, users=drawn), LIST_LENGTH)
+        songs = history(p.train, drawn).select("song_id").distinct()
+        nbr = neighbor_table(p.train, "song_id", "msno", SONG_NEIGHBORS, left_entities=songs)
+        recs = top_n(item_based_candidates(p.train, nbr, drawn), LIST_LENGTH)
     return precision_by_draw(recs, truth, draws, model)
 
 
