@@ -1,4 +1,4 @@
-"""Plain-Python statements of the recommender, used as test oracles."""
+"""Plain-Python statements of the recommender, used as brute-force checks."""
 
 from __future__ import annotations
 
