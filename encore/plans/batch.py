@@ -346,12 +346,18 @@ def als_for_user(spark: SparkSession, data_dir: str, user_index: int = 42) -> Da
 
 
 def als_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved ALS bundle (never refitting) and recompute lists."""
+    """Reload the saved ALS bundle in a new session and recompute the
+    top-20 lists from it.
+
+    The training job is this job's upstream step and runs first when no
+    bundle exists yet; the reload itself never fits or writes, and
+    fails on a missing or incomplete bundle.
+    """
     p = _p(spark, data_dir)
-    path = p.als_path()
-    if not als_ops.saved_model_exists(spark, path):
+    if not als_ops.saved_model_exists(spark, p.als_path()):
         p.als_model()
-    model, users, songs = als_ops.load_als(spark, path)
+    fresh = spark.newSession()
+    model, users, songs = als_ops.load_als(fresh, p.als_path())
     return als_ops.recommend_als(model, users, songs, n=LIST_LENGTH)
 
 
