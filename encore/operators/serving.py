@@ -81,3 +81,33 @@ def answer_requests(requests: DataFrame, ranked: DataFrame, catalog: DataFrame,
     return requests.select("request_id", user_col, "m").join(named, [user_col, "m"]).select(
         "request_id", user_col, "song_id", "name", "score", "rank"
     )
+
+
+def popular_fallback(cold: DataFrame, interactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Answer cold requests with the most widely heard songs the member
+    has not played: request_id, msno, song_id, name, score, rank.
+
+    cold has request_id, msno (possibly null) and m > 0. Songs rank by
+    listeners descending, then song ID ascending; score is the listener
+    count. Only the K most-heard songs are ranked, K being the largest
+    m plus that member's play history, since at most h of a member's
+    first m + h songs can be songs it has heard. Each request is then
+    expanded into its m + h rank slots and joined to the ranking on the
+    slot, so no request is paired with every song.
+    """
+    heard = interactions.select("msno", "song_id")
+    sizes = heard.join(cold.select("msno").distinct(), "msno", "left_semi").groupBy("msno").agg(F.count(F.lit(1)).alias("_h"))
+    need = cold.join(sizes, "msno", "left").select("request_id", "msno", "m", (F.col("m") + F.coalesce(F.col("_h"), F.lit(0))).alias("_k"))
+    k = int(need.agg(F.max("_k")).first()[0] or 0)
+    popular = interactions.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"))
+    order = [F.col("listeners").desc(), F.col("song_id").asc()]
+    # The top k songs only: a bounded table, so one task may number it.
+    top = popular.orderBy(*order).limit(max(k, 1)).withColumn("_slot", F.row_number().over(Window.orderBy(*order)))
+    slots = need.select("request_id", "msno", "m", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_k"), F.lit(1)))).alias("_slot"))
+    cands = slots.join(F.broadcast(top), "_slot").join(heard, ["msno", "song_id"], "left_anti")
+    w = Window.partitionBy("request_id").orderBy(F.col("_slot").asc())
+    ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("m"))
+    from encore.operators.catalog import with_names
+
+    named = with_names(ranked.select("request_id", "msno", "song_id", F.col("listeners").cast("double").alias("score"), "rank"), catalog)
+    return named.select("request_id", "msno", "song_id", "name", "score", F.col("rank").cast("int"))

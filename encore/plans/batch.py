@@ -39,6 +39,7 @@ from encore.operators import (
     with_names,
     history,
     answerable_requests,
+    distinct_requests,
     rank_candidates,
     answer_requests,
 )
@@ -498,6 +499,19 @@ def serve_requests_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.join(named, ["msno", "m"]).select("request_id", "msno", "song_id", "name", "score", "rank")
 
 
+def serve_cold_requests_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the requests the neighbourhood models cannot answer with the
+    most widely heard songs each member has not played, so every request
+    with a positive length gets a named list."""
+    from encore.operators.serving import popular_fallback
+
+    p = _p(spark, data_dir)
+    reqs = distinct_requests(p.requests(["request_id", "msno", "n"]))
+    cold = _cold_requests(reqs.select("request_id", "msno"), p.members(["msno"]), p.interactions, p.train).select("request_id")
+    lengths = reqs.select("request_id", "msno", F.coalesce(F.col("n"), F.lit(LIST_LENGTH)).alias("m")).where(F.col("m") > 0)
+    return popular_fallback(lengths.join(cold, "request_id", "left_semi"), p.interactions, p.catalog)
+
+
 # Profiles --------------------------------------------------------------------------
 
 

@@ -418,3 +418,23 @@ GROUP BY song_id, window_us"""
 STREAM_SERVE_REQUESTS_SONG_CF_SQL = SERVE_REQUESTS_SONG_CF_SQL
 
 STREAM_SONG_NEIGHBORS_SQL = BUILD_SONG_NEIGHBORS_SQL
+
+SERVE_COLD_REQUESTS_POPULAR_SQL = _with(_BASE, _CATALOG) + """,
+reqs AS (SELECT DISTINCT request_id, msno, n FROM rec_requests),
+cold AS (
+  SELECT request_id, msno, COALESCE(n, 20) AS m FROM reqs
+  WHERE COALESCE(n, 20) > 0 AND (msno IS NULL OR msno = '' OR msno NOT IN (SELECT msno FROM train))
+),
+pop AS (
+  SELECT song_id, COUNT(*) AS listeners, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, song_id ASC) AS slot
+  FROM interactions GROUP BY song_id
+),
+cand AS (
+  SELECT c.request_id, c.msno, c.m, p.song_id, p.listeners, p.slot
+  FROM cold c CROSS JOIN pop p
+  WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.msno = c.msno AND i.song_id = p.song_id)
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY slot) AS rank FROM cand)
+SELECT r.request_id, r.msno, r.song_id, cat.name, CAST(r.listeners AS DOUBLE) AS score, CAST(r.rank AS INTEGER) AS rank
+FROM ranked r JOIN catalog cat ON cat.song_id = r.song_id
+WHERE r.rank <= r.m"""

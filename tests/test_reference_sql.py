@@ -59,6 +59,7 @@ EXACT = {
     "stream_interactions_upsert": sql.STREAM_INTERACTIONS_UPSERT_SQL,
     "stream_serve_requests_song_cf": sql.STREAM_SERVE_REQUESTS_SONG_CF_SQL,
     "stream_song_neighbors": sql.STREAM_SONG_NEIGHBORS_SQL,
+    "serve_cold_requests_popular": sql.SERVE_COLD_REQUESTS_POPULAR_SQL,
 }
 
 # A fast core run on the dirty copy of the feeds as well.
