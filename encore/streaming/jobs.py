@@ -143,7 +143,7 @@ _HOURLY_SCHEMA = with_batch_schema(
         ]
     )
 )
-_PROGRESS_SCHEMA = with_batch_schema(StructType([StructField("max_arrival", TimestampType(), True)]))
+_PROGRESS_SCHEMA = with_batch_schema(StructType([StructField("max_arrival_us", LongType(), True)]))
 LATENESS_HOURS = 2
 
 
@@ -174,15 +174,18 @@ def song_plays_hourly(spark: SparkSession, source: str, settings: StreamSettings
         )
         counted = counted.where(F.col("arrival_time") < F.col("window_start") + lateness).drop("arrival_time")
         write_batch(counted, counted_path, batch_id)
-        prev = read_batches(spark, progress_path, _PROGRESS_SCHEMA, before=batch_id).agg(F.max("max_arrival")).first()[0]
-        now = batch.agg(F.max("arrival_time")).first()[0]
+        # The arrival clock is kept in epoch microseconds, so it never passes
+        # through a time zone on its way between Spark and Python.
+        prev = read_batches(spark, progress_path, _PROGRESS_SCHEMA, before=batch_id).agg(F.max("max_arrival_us")).first()[0]
+        now = batch.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
         clock = max([t for t in (prev, now) if t is not None], default=None)
-        write_batch(spark.createDataFrame([(clock,)], "max_arrival timestamp"), progress_path, batch_id)
+        write_batch(spark.createDataFrame([(clock,)], "max_arrival_us bigint"), progress_path, batch_id)
         if clock is None:
             return
-        closing = F.col("window_start") + lateness <= F.lit(clock)
+        deadline = F.unix_micros("window_start") + F.lit((LATENESS_HOURS + 1) * 3_600_000_000)
+        closing = deadline <= F.lit(clock)
         if prev is not None:
-            closing = closing & (F.col("window_start") + lateness > F.lit(prev))
+            closing = closing & (deadline > F.lit(prev))
         closed = read_batches(spark, counted_path, _COUNTED_SCHEMA, before=batch_id + 1).where(closing)
         write_batch(_hourly_counts(closed), hourly_path, batch_id)
 
