@@ -408,7 +408,7 @@ counted AS (
   FROM firsts
   WHERE song_id IS NOT NULL AND song_id <> '' AND event_time IS NOT NULL
 )
-SELECT song_id, make_timestamp(window_us) AS window_start,
+SELECT song_id, to_timestamp(window_us / 1000000) AS window_start,
        CAST(COUNT(DISTINCT event_id) AS BIGINT) AS plays,
        CAST(COUNT(DISTINCT CASE WHEN msno IS NOT NULL AND msno <> '' THEN msno END) AS BIGINT) AS listeners
 FROM counted
