@@ -107,3 +107,32 @@ def test_rerunning_a_stream_adds_nothing(spark, sf001):
     b = streams.stream_ingest_listens(spark, sf001)
     assert b.count() == n
     assert n <= first.count()
+
+
+def test_a_replayed_batch_changes_nothing(spark, sf001):
+    """Remove the commit of the last batch, as a crash between writing and
+    committing would leave it, and restart: Spark replays that batch and
+    every output must stay the same."""
+    root = tempfile.mkdtemp(prefix="encore-replay-")
+    src = os.path.join(root, "src")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(sf001, "listens.parquet"))
+    for i in range(0, table.num_rows, 5000):
+        pq.write_table(table.slice(i, 5000), os.path.join(src, f"p{i:06d}.parquet"))
+    jobs = {
+        "ingest": (ingest_listens, ingested_listens, "ingest_listens"),
+        "upsert": (interactions_upsert, current_interactions, "interactions_upsert"),
+        "hourly": (song_plays_hourly, hourly_song_plays, "song_plays_hourly"),
+    }
+    for name, (start, result, ckpt) in jobs.items():
+        s = StreamSettings(os.path.join(root, name), max_files_per_trigger=1)
+        run_to_end(start(spark, src, s))
+        before = _rows(result(spark, s))
+        commits = os.path.join(s.path(f"_checkpoints/{ckpt}"), "commits")
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for leftover in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, leftover)):
+                os.remove(os.path.join(commits, leftover))
+        run_to_end(start(spark, src, s))
+        assert os.path.exists(os.path.join(commits, str(last)))
+        assert _rows(result(spark, s)) == before, name
