@@ -17,7 +17,6 @@ from encore.operators import (
     capped_features,
     cold_requests as _cold_requests,
     compare_models,
-    cosine_pairs,
     dedupe_listens as _dedupe_listens,
     degree_quantiles as _degree_quantiles,
     draw_users,
@@ -33,7 +32,6 @@ from encore.operators import (
     scored,
     song_popularity as _song_popularity,
     top_n,
-    top_neighbors,
     user_based_candidates,
     validate_listens as _validate_listens,
     with_names,

@@ -18,7 +18,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from encore.functions import hour_start, is_usable_id, valid_target
 from encore.sources.schemas import LISTENS_SCHEMA, REQUESTS_SCHEMA
-from encore.sources.tables import table_exists
 from encore.streaming.batches import BATCH_COL, blocks_of, event_block, read_batches, with_batch_schema, write_batch
 
 
