@@ -151,3 +151,22 @@ def test_user_index_must_be_an_integer(spark, sf0001):
     with pytest.raises(TypeError):
         batch.song_cf_for_user(spark, sf0001, user_index="3")
     assert batch.user_cf_for_user(spark, sf0001, user_index=10**9).count() == 0
+
+
+def test_hot_song_is_split_into_block_cells(spark):
+    from encore.operators.similarity import _tag_blocks, pair_partitions
+
+    # Made-up log: one song held by a third of all members, the rest a long tail.
+    rows = [(f"m{i:05d}", "hit") for i in range(0, 3000, 3)] + [(f"m{i:05d}", f"t{i % 500}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "msno string, song_id string")
+    tagged = _tag_blocks(df, "msno", "song_id", 64)
+    hit = tagged.where(F.col("song_id") == "hit")
+    assert hit.select("_nb").distinct().first()._nb == 16
+    per_block = [r["count"] for r in hit.groupBy("_blk").count().collect()]
+    assert len(per_block) == 16 and max(per_block) < 4 * 64
+    cold = tagged.where(F.col("song_id") != "hit").agg(F.max("_nb")).first()[0]
+    assert cold == 1
+    # Partitions follow the pair volume, not the row count.
+    assert pair_partitions(df, "song_id", rows_per_task=10_000) >= 1000**2 // 20_000
+    exact = sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=64).collect())
+    assert exact == sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=10**6, partitions=8).collect())
