@@ -8,12 +8,17 @@ the feature followed by a count per pair. No cross join is used, and
 pairs sharing nothing never appear.
 
 A hot feature (a chart song held by a third of all members) would put
-all of its pairs into one join task. The join therefore splits every
-feature into blocks of at most ``block_rows`` holders and joins block i
-of the left side with block j of the right side, so each join key
-produces at most block_rows^2 pairs and a hot feature spreads over
-(d / block_rows)^2 tasks. Cold features keep one block and are never
-replicated.
+all of its pairs into one join task. The join therefore splits a
+feature of degree d into ceil(d / block_rows) blocks, assigning each
+holder by a hash, and joins block i of the left side with block j of
+the right side. Each join key then produces about block_rows^2 pairs,
+and a hot feature spreads over (d / block_rows)^2 keys and tasks. The
+replication this costs is about 2 / block_rows of the pair rows. Cold
+features keep one block and are never replicated.
+
+Similarity is symmetric, so the join keeps each unordered pair once and
+the counted pairs are mirrored afterwards. The join stage's partition
+count follows its output (sum of d^2), not its input.
 """
 
 from __future__ import annotations
