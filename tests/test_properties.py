@@ -148,3 +148,15 @@ def test_no_seen_song_is_recommended(spark, sf001):
     p = Pipeline(spark, sf001)
     for recs in (recommend_user_based(p.train, p.compute_user_neighbors()), recommend_item_based(p.train, p.compute_song_neighbors())):
         assert recs.join(p.train, ["msno", "song_id"], "left_semi").count() == 0
+
+
+def test_dictionary_equals_string_indexer(spark, sf001):
+    from pyspark.ml.feature import StringIndexer
+
+    from encore.plans.pipeline import Pipeline
+
+    inter = Pipeline(spark, sf001).interactions
+    for col in ("msno", "song_id"):
+        labels = StringIndexer(inputCol=col, outputCol="_i").fit(inter).labels
+        ours = [r[col] for r in build_dictionary(inter, col).orderBy("idx").collect()]
+        assert ours == list(labels)
