@@ -104,7 +104,7 @@ def popular_fallback(cold: DataFrame, interactions: DataFrame, catalog: DataFram
     # The top k songs only: a bounded table, so one task may number it.
     top = popular.orderBy(*order).limit(max(k, 1)).withColumn("_slot", F.row_number().over(Window.orderBy(*order)))
     slots = need.select("request_id", "msno", "m", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_k"), F.lit(1)))).alias("_slot"))
-    cands = slots.join(F.broadcast(top), "_slot").join(heard, ["msno", "song_id"], "left_anti")
+    cands = slots.join(top, "_slot").join(heard, ["msno", "song_id"], "left_anti")
     w = Window.partitionBy("request_id").orderBy(F.col("_slot").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("m"))
     from encore.operators.catalog import with_names
