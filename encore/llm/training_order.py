@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Fills a sequence behind its last token; no vocabulary of 16-bit IDs uses it.
 PADDING = 0xFFFF
 #: A worker forgets its encoded words when it holds this many.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 ROUNDS = 6
 
 
@@ -44,25 +45,24 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The token IDs as little-endian 16-bit integers.
+        """The token IDs as 16-bit integers.
 
         A single space always starts a new piece, so words are encoded one
-        by one. Runs of spaces may merge, so texts with any are encoded
-        whole.
+        by one, each but the first with the space before it. Runs of spaces
+        may merge, so texts with any are encoded whole.
         """
         if "  " in text or text.endswith(" "):
             return self._ids(text)
-        words = text.split(" ")
-        words[1:] = [" " + word for word in words[1:]]
+        first, *words = text.split(" ")
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         known = self.words
         for word in set(words).difference(known):
-            known[word] = self._ids(word)
-        return b"".join([known[word] for word in words])
+            known[word] = self._ids(" " + word)
+        return self._ids(first) + b"".join(map(known.__getitem__, words))
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
