@@ -3,6 +3,7 @@
 from encore.operators.interactions import (
     binary_weights,
     implicit_weights,
+    in_train_sample,
     listen_interactions,
     train_sample,
     usable_listens,

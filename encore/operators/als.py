@@ -8,6 +8,9 @@ is a folder holding the MLlib model and both dictionaries.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,35 +63,74 @@ def fit_als(
     return als.fit(weighted.select(user_col, item_col, F.col(rating_col).cast("float")))
 
 
-def _parts(path: str) -> dict[str, str]:
-    root = path.rstrip("/")
+#: Ratings that one block should hold, and the bounds on the number of blocks.
+RATINGS_PER_BLOCK = 1_000_000
+FEWEST_BLOCKS, MOST_BLOCKS = 10, 2000
+
+
+def blocks_for(n_ratings: int) -> int:
+    """The number of user blocks and of item blocks for a fit: in proportion to the ratings."""
+    return min(MOST_BLOCKS, max(FEWEST_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
+
+
+def _parts(root: str) -> dict[str, str]:
     return {"model": f"{root}/model", "users": f"{root}/user_dictionary", "items": f"{root}/song_dictionary"}
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    return hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop.Path
+
+
+def _newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest completely saved version under path."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path(path)):
+        return None
+    for name in sorted((s.getPath().getName() for s in fs.listStatus(hadoop_path(path))), reverse=True):
+        root = f"{path}/{name}"
+        tables = [f"{root}/user_dictionary", f"{root}/song_dictionary", f"{root}/model/userFactors", f"{root}/model/itemFactors"]
+        if fs.exists(hadoop_path(f"{root}/{COMPLETE}")) and all(table_exists(spark, table) for table in tables):
+            return root
+    return None
+
+
+#: An empty file that is written last into each saved version.
+COMPLETE = "_COMPLETE"
+
+
 def saved_model_exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a complete saved bundle."""
-    p = _parts(path)
-    return table_exists(spark, p["users"]) and table_exists(spark, p["items"]) and table_exists(spark, p["model"] + "/metadata")
+    """True when the folder holds a complete saved model."""
+    return _newest_version(spark, path.rstrip("/")) is not None
 
 
 def save_als(model: ALSModel, users: DataFrame, items: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Save a model with both dictionaries beside it. An existing bundle
-    is replaced only when overwrite is requested."""
-    spark = users.sparkSession
+    """Save a model with both dictionaries as a new version under path.
+
+    Readers take the newest complete version, so they never meet a
+    half-written one or a model beside the dictionaries of another. Older
+    versions stay for readers that still use them; replacing a saved model
+    must be requested.
+    """
+    spark, path = users.sparkSession, path.rstrip("/")
     if saved_model_exists(spark, path) and not overwrite:
         raise FileExistsError(f"a saved ALS model already exists at {path}")
-    p = _parts(path)
+    root = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    p = _parts(root)
     write_table(users, p["users"])
     write_table(items, p["items"])
-    model.write().overwrite().save(p["model"])
+    model.write().save(p["model"])
+    fs, hadoop_path = _file_system(spark, root)
+    fs.create(hadoop_path(f"{root}/{COMPLETE}"), False).close()
 
 
 def load_als(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
     """Load (model, user dictionary, song dictionary); a missing or
-    incomplete bundle raises FileNotFoundError."""
-    if not saved_model_exists(spark, path):
+    incomplete model raises FileNotFoundError."""
+    root = _newest_version(spark, path.rstrip("/"))
+    if root is None:
         raise FileNotFoundError(f"no complete saved ALS model at {path}")
-    p = _parts(path)
+    p = _parts(root)
     model = ALSModel.load(p["model"])
     users = read_table(spark, p["users"], DICTIONARY_SCHEMAS["msno"])
     items = read_table(spark, p["items"], DICTIONARY_SCHEMAS["song_id"])
@@ -129,9 +171,11 @@ def _recommend_by_k(model: ALSModel, wanted: DataFrame) -> DataFrame:
     wanted has user_index and k. Users are grouped into power-of-two
     buckets of k, and each bucket is one distributed MLlib call, so a
     few members with long histories do not make every member's list
-    long. The number of buckets grows with log2 of the largest k.
+    long. No k exceeds the number of songs with a factor vector, so there
+    are at most log2 of that many buckets.
     """
-    with_bucket = wanted.select(
+    n_items = max(1, model.itemFactors.count())
+    with_bucket = wanted.withColumn("k", F.least("k", F.lit(n_items))).select(
         "user_index",
         F.expr("shiftleft(1, cast(ceil(log2(greatest(k, 1))) as int))").alias("_kb"),
     )
@@ -139,7 +183,7 @@ def _recommend_by_k(model: ALSModel, wanted: DataFrame) -> DataFrame:
     out = None
     for kb in buckets:
         subset = with_bucket.where(F.col("_kb") == kb).select(F.col("user_index").alias(model.getUserCol()))
-        part = model.recommendForUserSubset(subset, int(kb))
+        part = model.recommendForUserSubset(subset, min(int(kb), n_items))
         part = part.select(F.col(model.getUserCol()).alias("user_index"), F.col("recommendations"))
         part = part.select(
             "user_index",

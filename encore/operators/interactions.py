@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import SAMPLE_SEED, TRAIN_FRACTION, is_usable_id, sample_threshold, seeded_hash, valid_target
@@ -38,21 +38,30 @@ def listen_interactions(
     )
 
 
-def train_sample(
-    interactions: DataFrame,
+def in_train_sample(
     fraction: float = TRAIN_FRACTION,
     seed: int = SAMPLE_SEED,
     user_col: str = "msno",
     item_col: str = "song_id",
-) -> DataFrame:
-    """Seeded Bernoulli sample of pairs: keep (u, i) when h(seed, u, i) is
+) -> Column:
+    """Whether a pair (u, i) belongs to the seeded sample: h(seed, u, i) is
     below fraction * 2^32.
 
     Membership depends only on the pair itself, never on partitioning,
     row order or other rows, so it is reproducible and incremental.
     """
-    keep = seeded_hash(seed, user_col, item_col) < F.lit(sample_threshold(fraction))
-    return interactions.where(keep)
+    return seeded_hash(seed, user_col, item_col) < F.lit(sample_threshold(fraction))
+
+
+def train_sample(
+    interactions: DataFrame,
+    fraction: float = TRAIN_FRACTION,
+    seed: int = SAMPLE_SEED,
+    user_col: str = "msno",
+    item_col: str = "song_id",
+) -> DataFrame:
+    """The pairs of the seeded sample (see in_train_sample)."""
+    return interactions.where(in_train_sample(fraction, seed, user_col, item_col))
 
 
 def binary_weights(interactions: DataFrame, user_col: str = "msno", item_col: str = "song_id") -> DataFrame:

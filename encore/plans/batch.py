@@ -77,7 +77,7 @@ def song_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalogue feed to its latest versions and store it."""
-    return _p(spark, data_dir).store_catalog()
+    return _p(spark, data_dir).stored_catalog()
 
 
 def l2_normalize_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,22 +102,22 @@ def song_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encoded interactions, training sample and dictionaries."""
-    return _p(spark, data_dir).store_prepared()
+    return _p(spark, data_dir).prepare()
 
 
 def prepare_als_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ALS input: training pairs weighted target + 1."""
-    return _p(spark, data_dir).store_weighted_sample()
+    return _p(spark, data_dir).stored_weighted_sample()
 
 
 def build_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training member's 30 most similar members, self included."""
-    return _p(spark, data_dir).store_user_neighbors()
+    return _p(spark, data_dir).stored_user_neighbors()
 
 
 def build_song_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training song's 20 most similar songs, self included."""
-    return _p(spark, data_dir).store_song_neighbors()
+    return _p(spark, data_dir).stored_song_neighbors()
 
 
 def neighbors_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +147,12 @@ def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_cf_candidates(p: Pipeline, neighbors: DataFrame | None = None, train: DataFrame | None = None, users=None) -> DataFrame:
-    nbr = neighbors if neighbors is not None else p.store_user_neighbors()
+    nbr = neighbors if neighbors is not None else p.stored_user_neighbors()
     return user_based_candidates(train if train is not None else p.train, nbr, users)
 
 
 def _song_cf_candidates(p: Pipeline, neighbors: DataFrame | None = None, train: DataFrame | None = None, users=None) -> DataFrame:
-    nbr = neighbors if neighbors is not None else p.store_song_neighbors()
+    nbr = neighbors if neighbors is not None else p.stored_song_neighbors()
     return item_based_candidates(train if train is not None else p.train, nbr, users)
 
 
@@ -173,13 +173,13 @@ def song_cf_top20_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's 20 nearest other members from the stored table."""
-    return nearest_neighbors(_p(spark, data_dir).store_user_neighbors(), "msno", 20)
+    return nearest_neighbors(_p(spark, data_dir).stored_user_neighbors(), "msno", 20)
 
 
 def user_cf_top20_k20(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based top-20 lists from the 20 nearest other members only."""
     p = _p(spark, data_dir)
-    knn = nearest_neighbors(p.store_user_neighbors(), "msno", 20)
+    knn = nearest_neighbors(p.stored_user_neighbors(), "msno", 20)
     return top_n(user_based_candidates(p.train, knn), LIST_LENGTH)
 
 
@@ -209,30 +209,27 @@ def _member_by_index(p: Pipeline, user_index: int) -> DataFrame:
 
 
 def _one_member_named(p: Pipeline, recs: DataFrame) -> DataFrame:
-    catalog = p.store_catalog()
+    catalog = p.stored_catalog()
     return with_names(recs, catalog).select("msno", "song_id", "name", "score", "rank").orderBy("rank")
 
 
-def user_cf_for_user(spark: SparkSession, data_dir: str, user_index: int = 42) -> DataFrame:
-    """Named user-based top-20 for the member with dictionary index user_index."""
+def user_cf_for_user(spark: SparkSession, data_dir: str, user_index: int, n: int = LIST_LENGTH, k: int | None = None) -> DataFrame:
+    """Named user-based top-n for the member with dictionary index
+    user_index, from all stored neighbours or the k nearest others."""
     idx = _check_user_index(user_index)
     p = _p(spark, data_dir)
-    member = _member_by_index(p, idx)
-    train = p.stored_train()
-    nbr = p.store_user_neighbors()
-    recs = top_n(user_based_candidates(train, nbr, member), LIST_LENGTH)
-    return _one_member_named(p, recs)
+    nbr = p.stored_user_neighbors()
+    if k is not None:
+        nbr = nearest_neighbors(nbr, "msno", k)
+    return _one_member_named(p, top_n(user_based_candidates(p.stored_train(), nbr, _member_by_index(p, idx)), n))
 
 
-def song_cf_for_user(spark: SparkSession, data_dir: str, user_index: int = 42) -> DataFrame:
-    """Named item-based top-20 for the member with dictionary index user_index."""
+def song_cf_for_user(spark: SparkSession, data_dir: str, user_index: int, n: int = LIST_LENGTH) -> DataFrame:
+    """Named item-based top-n for the member with dictionary index user_index."""
     idx = _check_user_index(user_index)
     p = _p(spark, data_dir)
-    member = _member_by_index(p, idx)
-    train = p.stored_train()
-    nbr = p.store_song_neighbors()
-    recs = top_n(item_based_candidates(train, nbr, member), LIST_LENGTH)
-    return _one_member_named(p, recs)
+    nbr = p.stored_song_neighbors()
+    return _one_member_named(p, top_n(item_based_candidates(p.stored_train(), nbr, _member_by_index(p, idx)), n))
 
 
 def unnamed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +284,7 @@ def user_cf_top20_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based top-20 lists trained on all interactions."""
     p = _p(spark, data_dir)
     full = p.interactions.select("msno", "song_id")
-    nbr = p.store_user_neighbors("user_neighbors_full_log", full)
+    nbr = p.stored_user_neighbors(full_log=True)
     return top_n(user_based_candidates(full, nbr), LIST_LENGTH)
 
 
@@ -295,7 +292,7 @@ def song_cf_top20_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based top-20 lists trained on all interactions."""
     p = _p(spark, data_dir)
     full = p.interactions.select("msno", "song_id")
-    nbr = p.store_song_neighbors("song_neighbors_full_log", full)
+    nbr = p.stored_song_neighbors(full_log=True)
     return top_n(item_based_candidates(full, nbr), LIST_LENGTH)
 
 
@@ -334,32 +331,30 @@ def als_named_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_names(als_ops.recommend_als(model, users, songs, n=LIST_LENGTH), p.catalog)
 
 
-def als_for_user(spark: SparkSession, data_dir: str, user_index: int = 42) -> DataFrame:
-    """Named ALS top-20 for the member with dictionary index user_index."""
+def als_for_user(spark: SparkSession, data_dir: str, user_index: int, n: int = LIST_LENGTH) -> DataFrame:
+    """Named ALS top-n for the member with dictionary index user_index."""
     idx = _check_user_index(user_index)
     p = _p(spark, data_dir)
     model, users, songs = p.als_model()
     member = users.where(F.col("idx") == F.lit(idx)).select("msno")
-    recs = als_ops.recommend_als(model, users, songs, members=member, n=LIST_LENGTH)
+    recs = als_ops.recommend_als(model, users, songs, members=member, n=n)
     return _one_member_named(p, recs)
 
 
 def als_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved ALS bundle in a new session and recompute the
-    top-20 lists from it.
-
-    The training job is this job's upstream step and runs first when no
-    bundle exists yet; the reload itself never fits or writes, and
-    fails on a missing or incomplete bundle.
-    """
-    p = _p(spark, data_dir)
-    if not als_ops.saved_model_exists(spark, p.als_path()):
-        p.als_model()
-    fresh = spark.newSession()
-    model, users, songs = als_ops.load_als(fresh, p.als_path())
+    """Reload the saved ALS model in a new session and recompute the top-20
+    lists from it. Never fits or writes; fails without a complete model."""
+    model, users, songs = _p(spark, data_dir).saved_als(spark=spark.newSession())
     return als_ops.recommend_als(model, users, songs, n=LIST_LENGTH)
 
 
+def train_then_reload_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restart drill: train unless the present log has a model, then
+    reload it as a restarted session would."""
+    _p(spark, data_dir).als_model()
+    return als_reload(spark, data_dir)
+
+
 # Evaluation --------------------------------------------------------------------
 
 
@@ -470,11 +465,11 @@ def _serve_cf(p: Pipeline, kind: str) -> DataFrame:
     askers = reqs.select("msno")
     train = p.stored_train()
     if kind == "user_cf":
-        cands = user_based_candidates(train, p.store_user_neighbors(), askers)
+        cands = user_based_candidates(train, p.stored_user_neighbors(), askers)
     else:
-        cands = item_based_candidates(train, p.store_song_neighbors(), askers)
+        cands = item_based_candidates(train, p.stored_song_neighbors(), askers)
     ranked = rank_candidates(cands, max(longest_length(reqs), 1))
-    return answer_requests(reqs, ranked, p.store_catalog())
+    return answer_requests(reqs, ranked, p.stored_catalog())
 
 
 def serve_requests_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,15 +483,23 @@ def serve_requests_song_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_requests_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named ALS lists of the requested length from the saved model."""
+    """Named ALS lists of the requested length from the saved model; fails
+    where training has not saved one for the present log."""
     p = _p(spark, data_dir)
     reqs = answerable_requests(p.requests(["request_id", "msno", "n"]))
-    model, users, songs = p.als_model()
+    model, users, songs = p.saved_als()
     lists = als_ops.recommend_als_lengths(model, users, songs, reqs.select("msno", "m"))
-    named = with_names(lists, p.store_catalog())
+    named = with_names(lists, p.stored_catalog())
     return reqs.join(named, ["msno", "m"]).select("request_id", "msno", "song_id", "name", "score", "rank")
 
 
+def train_then_serve_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily ALS run: train unless the present log has a model, then
+    answer all requests from the saved one."""
+    _p(spark, data_dir).als_model()
+    return serve_requests_als(spark, data_dir)
+
+
 def serve_cold_requests_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the requests the neighbourhood models cannot answer with the
     most widely heard songs each member has not played, so every request

@@ -3,18 +3,18 @@
 A Pipeline names the raw feeds of a data folder (listens, songs,
 members, rec_requests as Parquet) and builds each stage on demand:
 interactions, the training sample, dictionaries, the catalogue,
-neighbour tables and ALS models. Stages that hand data from an offline
-job to a serving job are written to the workspace and read back with a
-declared schema, which also cuts the lineage of the plans built on
-them.
+neighbour tables and ALS models. Stages that several jobs use are
+written to the workspace, in a folder for the present content of their
+feed, and read back with a declared schema, which also cuts the lineage
+of the plans built on them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import (
     build_dictionary,
@@ -22,16 +22,18 @@ from encore.operators import (
     cosine_pairs,
     encode,
     implicit_weights,
+    in_train_sample,
     listen_interactions,
     neighbor_table,
     train_sample,
 )
 from encore.operators import als as als_ops
-from encore.plans.workspace import Workspace
+from encore.plans.workspace import Workspace, feed_version
 from encore.sources import (
     CATALOG_SCHEMA,
     DICTIONARY_SCHEMAS,
     ENCODED_SCHEMA,
+    INTERACTIONS_SCHEMA,
     NEIGHBOR_SCHEMAS,
     TRAIN_SCHEMA,
     WEIGHTED_SCHEMA,
@@ -56,6 +58,7 @@ class Pipeline:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.ws = workspace or Workspace.for_data(spark, data_dir)
+        self._versions: dict[str, str] = {}
 
     # Raw feeds -----------------------------------------------------------
     def feed_path(self, name: str) -> str:
@@ -76,13 +79,14 @@ class Pipeline:
     # Derived stages (in-plan) ---------------------------------------------
     @cached_property
     def interactions(self) -> DataFrame:
-        """Interactions, checkpointed once: nearly every later stage reads
-        them, often several times in one plan, and the checkpoint keeps
-        the listen log from being scanned and aggregated again."""
-        from encore.plans.workspace import checkpoint_dir
-
-        checkpoint_dir(self.spark)
-        return listen_interactions(self.listens(["event_id", "msno", "song_id", "target"])).checkpoint(eager=True)
+        """Interactions, stored once for all jobs: nearly every later stage
+        reads them, and the stored table keeps the listen log from being
+        scanned and aggregated again."""
+        return self._stage(
+            "interactions",
+            lambda: listen_interactions(self.listens(["event_id", "msno", "song_id", "target"])),
+            INTERACTIONS_SCHEMA,
+        )
 
     @cached_property
     def train(self) -> DataFrame:
@@ -117,75 +121,79 @@ class Pipeline:
         return neighbor_table(df, "song_id", "msno", k, include_self)
 
     # Stored stages ---------------------------------------------------------
-    def _store(self, name: str, df: DataFrame, schema) -> DataFrame:
-        path = self.ws.path(name)
-        write_table(df, path)
+    def _version(self, feed: str) -> str:
+        if feed not in self._versions:
+            self._versions[feed] = feed_version(self.spark, self.feed_path(feed))
+        return self._versions[feed]
+
+    def stage_path(self, name: str, feed: str = "listens") -> str:
+        """Where a stage built from the present content of a feed lies."""
+        return self.ws.path(f"{feed}-{self._version(feed)}/{name}")
+
+    def _stage(self, name: str, build: Callable[[], DataFrame], schema, feed: str = "listens") -> DataFrame:
+        """The stored stage table of the feed's present content.
+
+        It is built and written only where it is missing. A feed that has
+        changed gives all its stages new folders, so they are rebuilt
+        together, and readers of the older ones keep their files.
+        """
+        path = self.stage_path(name, feed)
+        if not table_exists(self.spark, path):
+            write_table(build(), path)
         return read_table(self.spark, path, schema)
 
-    def stored(self, name: str, schema) -> DataFrame:
-        return read_table(self.spark, self.ws.path(name), schema)
+    def stored_catalog(self) -> DataFrame:
+        return self._stage("catalog", lambda: self.catalog, CATALOG_SCHEMA, "songs")
 
-    def store_catalog(self) -> DataFrame:
-        return self._store("catalog", self.catalog, CATALOG_SCHEMA)
+    def stored_dictionaries(self) -> tuple[DataFrame, DataFrame]:
+        return (
+            self._stage("user_dictionary", lambda: self.user_dictionary, DICTIONARY_SCHEMAS["msno"]),
+            self._stage("song_dictionary", lambda: self.song_dictionary, DICTIONARY_SCHEMAS["song_id"]),
+        )
 
-    def store_prepared(self) -> DataFrame:
-        """Write the encoded interactions, the training sample and both
-        dictionaries; return the encoded table as stored."""
-        users = self._store("user_dictionary", self.user_dictionary, DICTIONARY_SCHEMAS["msno"])
-        songs = self._store("song_dictionary", self.song_dictionary, DICTIONARY_SCHEMAS["song_id"])
-        in_train = train_sample(self.interactions).select("msno", "song_id").withColumn("in_train", F.lit(True))
-        encoded = (
-            encode(self.interactions.select("msno", "song_id", "target"), users, songs)
-            .join(in_train, ["msno", "song_id"], "left")
-            .select(
-                "msno",
-                "song_id",
-                "user_index",
-                "song_index",
-                "target",
-                F.coalesce(F.col("in_train"), F.lit(False)).alias("in_train"),
-            )
+    def stored_interactions(self) -> DataFrame:
+        """The interactions with their dictionary indices, the training sample marked."""
+        return self._stage(
+            "encoded_interactions",
+            lambda: encode(self.interactions.select("msno", "song_id", "target"), *self.stored_dictionaries()).select(
+                "msno", "song_id", "user_index", "song_index", "target", in_train_sample().alias("in_train")
+            ),
+            ENCODED_SCHEMA,
         )
-        stored = self._store("encoded_interactions", encoded, ENCODED_SCHEMA)
-        self._store("train", stored.where("in_train").select("msno", "song_id", "target"), TRAIN_SCHEMA)
-        return stored
 
     def stored_train(self) -> DataFrame:
-        if not table_exists(self.spark, self.ws.path("train")):
-            self.store_prepared()
-        return self.stored("train", TRAIN_SCHEMA)
-
-    def stored_dictionaries(self) -> tuple[DataFrame, DataFrame]:
-        if not (table_exists(self.spark, self.ws.path("user_dictionary")) and table_exists(self.spark, self.ws.path("song_dictionary"))):
-            self.store_prepared()
-        return self.stored("user_dictionary", DICTIONARY_SCHEMAS["msno"]), self.stored("song_dictionary", DICTIONARY_SCHEMAS["song_id"])
+        return self._stage("train", lambda: self.train, TRAIN_SCHEMA)
 
-    def store_user_neighbors(self, name: str = "user_neighbors", source: DataFrame | None = None) -> DataFrame:
-        return self._store(name, self.compute_user_neighbors(source), NEIGHBOR_SCHEMAS["msno"])
+    def prepare(self) -> DataFrame:
+        """Store the encoded interactions, the training sample and both
+        dictionaries; return the encoded table as stored."""
+        self.stored_train()
+        return self.stored_interactions()
 
-    def store_song_neighbors(self, name: str = "song_neighbors", source: DataFrame | None = None) -> DataFrame:
-        return self._store(name, self.compute_song_neighbors(source), NEIGHBOR_SCHEMAS["song_id"])
+    def stored_user_neighbors(self, full_log: bool = False) -> DataFrame:
+        name, source = ("user_neighbors_full_log", self.interactions) if full_log else ("user_neighbors", None)
+        return self._stage(name, lambda: self.compute_user_neighbors(source), NEIGHBOR_SCHEMAS["msno"])
 
-    def weighted_sample(self) -> DataFrame:
-        users, songs = self.stored_dictionaries()
-        return implicit_weights(self.train, users, songs)
+    def stored_song_neighbors(self, full_log: bool = False) -> DataFrame:
+        name, source = ("song_neighbors_full_log", self.interactions) if full_log else ("song_neighbors", None)
+        return self._stage(name, lambda: self.compute_song_neighbors(source), NEIGHBOR_SCHEMAS["song_id"])
 
-    def store_weighted_sample(self) -> DataFrame:
-        return self._store("weighted_sample", self.weighted_sample(), WEIGHTED_SCHEMA)
+    def stored_weighted_sample(self) -> DataFrame:
+        return self._stage("weighted_sample", lambda: implicit_weights(self.train, *self.stored_dictionaries()), WEIGHTED_SCHEMA)
 
     # ALS -------------------------------------------------------------------
-    def als_path(self, name: str = "als_sample") -> str:
-        return self.ws.path(name)
+    def saved_als(self, name: str = "als_sample", spark: SparkSession | None = None):
+        """Load the model saved for the present log: (model, users, songs).
+        Never fits; a missing or incomplete model is an error."""
+        return als_ops.load_als(spark or self.spark, self.stage_path(name))
 
     def als_model(self, retrain: bool = False, name: str = "als_sample", full_log: bool = False):
-        """Load the saved model, or fit and save one when none exists or
-        retraining is requested: (model, users, songs)."""
-        path = self.als_path(name)
-        if not retrain and als_ops.saved_model_exists(self.spark, path):
-            return als_ops.load_als(self.spark, path)
-        users, songs = self.stored_dictionaries()
-        pairs = self.interactions.select("msno", "song_id", "target") if full_log else self.train
-        weighted = implicit_weights(pairs, users, songs)
-        model = als_ops.fit_als(weighted)
-        als_ops.save_als(model, users, songs, path, overwrite=True)
-        return als_ops.load_als(self.spark, path)
+        """Load the model saved for the present log, or fit and save one
+        when none exists or retraining is requested: (model, users, songs)."""
+        if retrain or not als_ops.saved_model_exists(self.spark, self.stage_path(name)):
+            users, songs = self.stored_dictionaries()
+            pairs = self.interactions.select("msno", "song_id", "target") if full_log else self.train
+            weighted = implicit_weights(pairs, users, songs)
+            model = als_ops.fit_als(weighted, num_blocks=als_ops.blocks_for(pairs.count()))
+            als_ops.save_als(model, users, songs, self.stage_path(name), overwrite=True)
+        return self.saved_als(name)

@@ -59,8 +59,8 @@ def stream_serve_requests_song_cf(spark: SparkSession, data_dir: str) -> DataFra
     """Answer streamed requests from the stored song neighbour table."""
     p = Pipeline(spark, data_dir)
     train = p.stored_train()
-    neighbors = p.store_song_neighbors()
-    catalog = p.store_catalog()
+    neighbors = p.stored_song_neighbors()
+    catalog = p.stored_catalog()
     s = _settings(p, "serve_requests_song_cf")
     run_to_end(serve_requests_song_cf(spark, p.feed_path("rec_requests"), train, neighbors, catalog, s))
     return streamed_answers(spark, s)

@@ -11,12 +11,13 @@ setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.encore.workspace"
+#: Raised when a stored table or a stream's progress changes its meaning, so that older copies are not taken up.
+LAYOUT = 2
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -46,6 +47,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, the same from every working folder."""
+    fs, hpath = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def feed_version(spark: SparkSession, path: str) -> str:
+    """Identifies the present content of a feed by its files' names, sizes and times of change."""
+    fs, hpath = _file_system(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+
+
 class Workspace:
     """Named stage-table paths for one input data folder."""
 
@@ -63,11 +85,7 @@ class Workspace:
             if _conf(spark, "spark.checkpoint.dir"):
                 parent = _conf(spark, "spark.checkpoint.dir").rstrip("/")
             base = f"{parent}/encore-workspace"
-        # Keyed by the data folder and the library version, so a newer
-        # layout never resumes from state written by an older one.
-        from encore import __version__
-
-        key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode("utf-8")).hexdigest()[:12]
+        key = hashlib.sha1(f"{_qualified(spark, data_dir)}|{LAYOUT}".encode("utf-8")).hexdigest()[:12]
         checkpoint_dir(spark)
         return cls(f"{base.rstrip('/')}/{key}")
 

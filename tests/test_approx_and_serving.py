@@ -40,12 +40,12 @@ def test_served_lists_honour_length(spark, sf001):
     p = Pipeline(spark, sf001)
     reqs = p.requests().dropDuplicates(["request_id"]).select("request_id", "msno", "n")
     lengths = {r.request_id: (20 if r.n is None else r.n) for r in reqs.collect()}
-    for job in (batch.serve_requests_song_cf, batch.serve_requests_als):
+    for job in (batch.serve_requests_song_cf, batch.train_then_serve_als):
         out = job(spark, sf001)
         per = out.groupBy("request_id").agg(F.max("rank").alias("top"), F.count(F.lit(1)).alias("rows")).collect()
         for r in per:
             assert lengths[r.request_id] > 0
             assert r.top <= lengths[r.request_id] and r.rows <= lengths[r.request_id]
         assert out.select("request_id", "song_id").distinct().count() == out.count()
-    als = batch.serve_requests_als(spark, sf001)
+    als = batch.train_then_serve_als(spark, sf001)
     assert als.where(F.col("rank") > 20).count() > 0  # lengths above 20 are honoured

@@ -74,21 +74,21 @@ def test_jobs_store_their_tables(spark, sf0001):
     from encore.sources import DICTIONARY_SCHEMAS, LISTENS_SCHEMA, TRAIN_SCHEMA, WEIGHTED_SCHEMA
     from encore.sources.tables import table_exists
 
-    ws = Pipeline(spark, sf0001).ws
+    p = Pipeline(spark, sf0001)
     encoded = batch.prepare_listens(spark, sf0001)
     n_train = encoded.where("in_train").count()
-    assert read_table(spark, ws.path("train"), TRAIN_SCHEMA).count() == n_train
-    users = read_table(spark, ws.path("user_dictionary"), DICTIONARY_SCHEMAS["msno"])
+    assert read_table(spark, p.stage_path("train"), TRAIN_SCHEMA).count() == n_train
+    users = read_table(spark, p.stage_path("user_dictionary"), DICTIONARY_SCHEMAS["msno"])
     assert sorted(r.idx for r in users.collect()) == list(range(users.count()))
     weighted = batch.prepare_als_weights(spark, sf0001)
     assert weighted.count() == n_train
-    assert read_table(spark, ws.path("weighted_sample"), WEIGHTED_SCHEMA).count() == n_train
+    assert read_table(spark, p.stage_path("weighted_sample"), WEIGHTED_SCHEMA).count() == n_train
     bad = batch.validate_listens(spark, sf0001)
-    clean = read_table(spark, ws.path("validated_listens"), LISTENS_SCHEMA)
+    clean = read_table(spark, p.ws.path("validated_listens"), LISTENS_SCHEMA)
     total = spark.read.parquet(f"{sf0001}/listens.parquet").count()
     assert clean.count() + bad.count() == total
     batch.catalog_current(spark, sf0001)
     batch.build_user_neighbors(spark, sf0001)
     batch.build_song_neighbors(spark, sf0001)
-    for name in ("catalog", "user_neighbors", "song_neighbors"):
-        assert table_exists(spark, ws.path(name))
+    for name, feed in (("catalog", "songs"), ("user_neighbors", "listens"), ("song_neighbors", "listens")):
+        assert table_exists(spark, p.stage_path(name, feed))

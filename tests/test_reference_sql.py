@@ -2,6 +2,7 @@
 SQL run in DuckDB over the same Parquet feeds."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -80,7 +81,8 @@ CORE = [
 
 
 def _job(name):
-    return getattr(batch, name, None) or getattr(streams, name)
+    job = getattr(batch, name, None) or getattr(streams, name)
+    return partial(job, user_index=42) if name.endswith("_for_user") else job
 
 
 @pytest.mark.parametrize("name", sorted(EXACT))
