@@ -18,6 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 BATCH_COL = "batch_id"
+EVENT_BLOCKS = 16
+KEPT_VERSIONS = 3
 
 
 def with_batch_schema(schema: StructType, extra: Sequence[StructField] = ()) -> StructType:
@@ -27,7 +29,8 @@ def with_batch_schema(schema: StructType, extra: Sequence[StructField] = ()) ->
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one batch's rows, replacing that batch's earlier attempt."""
     (
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        (df.repartition(*partition_by) if partition_by else df)
+        .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH_COL)
@@ -66,14 +69,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def event_block(col: str = "event_id", bits: int = 24) -> F.Column:
-    """Partition key of an event: its ID shifted right by ``bits``. All
-    copies of an event share it, so duplicate checks read only the
-    blocks a batch touches."""
-    return F.shiftright(F.col(col), bits)
+def event_block(col: str = "event_id") -> F.Column:
+    """Partition key of an event: a hash of its ID into a few blocks,
+    however the IDs are made. All copies of an event share it, so duplicate
+    checks read only the blocks a batch touches."""
+    return F.pmod(F.xxhash64(col), F.lit(EVENT_BLOCKS)).cast("bigint")
 
 
 def blocks_of(df: DataFrame, block_col: str = "event_block") -> list[int]:
-    """Distinct event blocks of a micro-batch (a short list: one value
-    per 2^bits event IDs)."""
+    """Distinct event blocks of a micro-batch, EVENT_BLOCKS at most."""
     return [r[0] for r in df.select(block_col).distinct().collect() if r[0] is not None]
+
+
+def write_version(df: DataFrame, root: str, batch_id: int, written: list[str]) -> None:
+    """Write a whole table as the version of a batch.
+
+    ``written`` lists the versions of this run. All but the last few are
+    removed: a replay needs the one before it, readers the newest.
+    """
+    path = f"{root}/v={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    if path not in written:
+        written.append(path)
+    jvm = df.sparkSession.sparkContext._jvm
+    while len(written) > KEPT_VERSIONS:
+        old = jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        old.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)

@@ -14,22 +14,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from encore.functions import hour_start, is_usable_id, valid_target
 from encore.sources.schemas import LISTENS_SCHEMA, REQUESTS_SCHEMA
-from encore.streaming.batches import BATCH_COL, blocks_of, event_block, read_batches, with_batch_schema, write_batch
+from encore.streaming.batches import BATCH_COL, blocks_of, event_block, read_batches, with_batch_schema, write_batch, write_version
 
 
 @dataclass
 class StreamSettings:
     """Where a streaming job keeps its output and progress.
 
-    max_files_per_trigger bounds each micro-batch; available_now runs
-    until the current input is consumed and then stops.
+    Each micro-batch takes new files up to max_files_per_trigger if that is
+    given, else up to max_bytes_per_trigger; available_now runs until the
+    current input is consumed and then stops.
     """
 
     root: str
+    max_bytes_per_trigger: int = 16_000_000_000
     max_files_per_trigger: int | None = None
     available_now: bool = True
 
@@ -46,6 +48,8 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, settings:
     reader = spark.readStream.schema(schema)
     if settings.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", settings.max_bytes_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(source)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,19 +87,33 @@ def _first_copies(batch: DataFrame) -> DataFrame:
     return batch.withColumn("_c", F.row_number().over(w)).where(F.col("_c") <= 1).drop("_c")
 
 
-_SEEN_SCHEMA = with_batch_schema(
-    StructType([StructField("event_id", LongType(), True)]), [StructField("event_block", LongType(), True)]
-)
+_ARRIVALS_SCHEMA = StructType([StructField("event_id", LongType(), True), StructField("arrival_time", TimestampType(), True)])
+_SEEN_SCHEMA = with_batch_schema(_ARRIVALS_SCHEMA, [StructField("event_block", LongType(), True)])
+
 
+def _earliest_copies(spark: SparkSession, batch: DataFrame, settings: StreamSettings, batch_id: int) -> DataFrame:
+    """The first-arriving copy of each event that is new, or that arrived
+    before the copy known so far.
 
-def _new_events(spark: SparkSession, firsts: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """First copies whose event no earlier batch has seen; records them."""
-    firsts = firsts.withColumn("event_block", event_block("event_id"))
+    Files may come out of order. The copy that an earlier one replaces is
+    listed as superseded, and readers leave it out.
+    """
+    seen_path = settings.path("_seen_events")
+    firsts = _first_copies(batch).withColumn("event_block", event_block("event_id"))
     blocks = blocks_of(firsts)
     seen = read_batches(spark, seen_path, _SEEN_SCHEMA, before=batch_id, where=F.col("event_block").isin(blocks) if blocks else F.lit(False))
-    fresh = firsts.join(seen.select("event_id", "event_block"), ["event_block", "event_id"], "left_anti")
-    write_batch(firsts.select("event_id", "event_block").distinct(), seen_path, batch_id, ["event_block"])
-    return fresh
+    known = seen.groupBy("event_block", "event_id").agg(F.min("arrival_time").alias("known_arrival"))
+    compared = firsts.join(known, ["event_block", "event_id"], "left")
+    earlier = compared.where(F.col("arrival_time") < F.col("known_arrival"))
+    write_batch(earlier.select("event_id", F.col("known_arrival").alias("arrival_time")), settings.path("_superseded"), batch_id)
+    write_batch(firsts.select("event_id", "arrival_time", "event_block"), seen_path, batch_id, ["event_block"])
+    return compared.where(F.col("known_arrival").isNull() | (F.col("arrival_time") < F.col("known_arrival")))
+
+
+def _superseded(spark: SparkSession, settings: StreamSettings, batch_id: int | None = None) -> DataFrame:
+    """Superseded copies as (event_id, arrival_time); with batch_id, those that this batch replaced."""
+    where = None if batch_id is None else F.col(BATCH_COL) == batch_id
+    return read_batches(spark, settings.path("_superseded"), with_batch_schema(_ARRIVALS_SCHEMA), where=where).select("event_id", "arrival_time")
 
 
 # Ingest --------------------------------------------------------------------------------
@@ -104,20 +122,20 @@ def _new_events(spark: SparkSession, firsts: DataFrame, seen_path: str, batch_id
 def ingest_listens(spark: SparkSession, source: str, settings: StreamSettings) -> StreamingQuery:
     """Append each new event's first usable copy to the listen table and
     rows with a missing ID to the quarantine table."""
-    table, quarantine, seen_path = settings.path("listens"), settings.path("quarantine"), settings.path("_seen_events")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = is_usable_id("msno") & is_usable_id("song_id")
-        write_batch(batch.where(~usable), quarantine, batch_id)
-        fresh = _new_events(spark, _first_copies(batch.where(usable)), seen_path, batch_id)
-        write_batch(fresh, table, batch_id, ["event_block"])
+        write_batch(batch.where(~usable), settings.path("quarantine"), batch_id)
+        fresh = _earliest_copies(spark, batch.where(usable), settings, batch_id)
+        write_batch(fresh.select(*LISTENS_SCHEMA.fieldNames()), settings.path("listens"), batch_id)
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "ingest_listens")
 
 
 def ingested_listens(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    schema = with_batch_schema(LISTENS_SCHEMA, [StructField("event_block", LongType(), True)])
-    return read_batches(spark, settings.path("listens"), schema).select(*LISTENS_SCHEMA.fieldNames())
+    """The listen table without superseded copies."""
+    listens = read_batches(spark, settings.path("listens"), with_batch_schema(LISTENS_SCHEMA))
+    return listens.join(_superseded(spark, settings), ["event_id", "arrival_time"], "left_anti").select(*LISTENS_SCHEMA.fieldNames())
 
 
 # Hourly plays ------------------------------------------------------------------------------
@@ -129,8 +147,10 @@ _COUNTED_SCHEMA = with_batch_schema(
             StructField("window_start", TimestampType(), True),
             StructField("event_id", LongType(), True),
             StructField("msno", StringType(), True),
+            StructField("arrival_time", TimestampType(), True),
         ]
-    )
+    ),
+    [StructField("day", DateType(), True)],
 )
 _HOURLY_SCHEMA = with_batch_schema(
     StructType(
@@ -153,26 +173,32 @@ def _hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def _valid(spark: SparkSession, counted: DataFrame, settings: StreamSettings) -> DataFrame:
+    return counted.join(_superseded(spark, settings), ["event_id", "arrival_time"], "left_anti")
+
+
 def song_plays_hourly(spark: SparkSession, source: str, settings: StreamSettings) -> StreamingQuery:
     """Hourly plays and listeners per song by event time.
 
     An event counts from its first-arriving copy when that copy arrived
-    before its hour closed plus two hours. Counted events are staged;
-    once the stream's arrival clock passes an hour's deadline the hour is
-    closed and its counts are emitted to the hourly table, exactly once.
+    before its hour closed plus two hours. Such copies are staged by day.
+    Once the stream's arrival clock passes an hour's deadline, the hour's
+    counts are emitted. If a later file still changes what had arrived in
+    time, the counts of that song and hour are emitted again; the newest
+    ones hold.
     """
-    counted_path, hourly_path = settings.path("_counted_events"), settings.path("hourly")
-    progress_path, seen_path = settings.path("_progress"), settings.path("_seen_events")
+    counted_path, hourly_path, progress_path = settings.path("_counted_events"), settings.path("hourly"), settings.path("_progress")
     lateness = F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_events(spark, _first_copies(batch), seen_path, batch_id)
-        ws = hour_start("event_time")
-        counted = fresh.where(is_usable_id("song_id") & F.col("event_time").isNotNull()).select(
-            "song_id", ws.alias("window_start"), "event_id", "msno", "arrival_time"
+        counted = (
+            _earliest_copies(spark, batch, settings, batch_id)
+            .where(is_usable_id("song_id") & F.col("event_time").isNotNull())
+            .withColumn("window_start", hour_start("event_time"))
+            .where(F.col("arrival_time") < F.col("window_start") + lateness)
+            .select("song_id", "window_start", "event_id", "msno", "arrival_time", F.to_date("window_start").alias("day"))
         )
-        counted = counted.where(F.col("arrival_time") < F.col("window_start") + lateness).drop("arrival_time")
-        write_batch(counted, counted_path, batch_id)
+        write_batch(counted, counted_path, batch_id, ["day"])
         # The arrival clock is kept in epoch microseconds, so it never passes
         # through a time zone on its way between Spark and Python.
         prev = read_batches(spark, progress_path, _PROGRESS_SCHEMA, before=batch_id).agg(F.max("max_arrival_us")).first()[0]
@@ -182,21 +208,35 @@ def song_plays_hourly(spark: SparkSession, source: str, settings: StreamSettings
         if clock is None:
             return
         deadline = F.unix_micros("window_start") + F.lit((LATENESS_HOURS + 1) * 3_600_000_000)
-        closing = deadline <= F.lit(clock)
-        if prev is not None:
-            closing = closing & (deadline > F.lit(prev))
-        closed = read_batches(spark, counted_path, _COUNTED_SCHEMA, before=batch_id + 1).where(closing)
-        write_batch(_hourly_counts(closed), hourly_path, batch_id)
+        every = read_batches(spark, counted_path, _COUNTED_SCHEMA, before=batch_id + 1)
+        staged = _valid(spark, every, settings).where(deadline <= F.lit(clock))
+        if prev is None:
+            write_batch(_hourly_counts(staged), hourly_path, batch_id)
+            return
+        # Partition pruning: no hour before the day of the last deadline closes now.
+        last_closed = F.timestamp_micros(F.lit(prev - (LATENESS_HOURS + 1) * 3_600_000_000))
+        closing = staged.where((F.col("day") >= F.to_date(last_closed)) & (deadline > F.lit(prev)))
+        replaced = every.join(_superseded(spark, settings, batch_id), ["event_id", "arrival_time"], "left_semi")
+        touched = every.where(F.col(BATCH_COL) == batch_id).unionByName(replaced).select("song_id", "window_start", "day").distinct().persist()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        again = staged.where(F.col("day").isin(days) & (deadline <= F.lit(prev))).join(touched, ["song_id", "window_start"], "left_semi")
+        # An hour whose only event was superseded is emitted with zero plays.
+        emptied = touched.where(deadline <= F.lit(prev)).join(again, ["song_id", "window_start"], "left_anti")
+        none = emptied.select("song_id", "window_start", F.lit(0).cast("bigint").alias("plays"), F.lit(0).cast("bigint").alias("listeners"))
+        write_batch(_hourly_counts(closing.unionByName(again)).unionByName(none), hourly_path, batch_id)
+        touched.unpersist()
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "song_plays_hourly")
 
 
 def hourly_song_plays(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """Emitted hours plus the hours still open at the end of the input."""
-    emitted = read_batches(spark, settings.path("hourly"), _HOURLY_SCHEMA).select("song_id", "window_start", "plays", "listeners")
-    counted = read_batches(spark, settings.path("_counted_events"), _COUNTED_SCHEMA)
+    """The newest emitted counts plus the hours still open at the end of the input."""
+    newest = F.max(F.struct(BATCH_COL, "plays", "listeners")).alias("newest")
+    hourly = read_batches(spark, settings.path("hourly"), _HOURLY_SCHEMA).groupBy("song_id", "window_start").agg(newest)
+    emitted = hourly.select("song_id", "window_start", "newest.plays", "newest.listeners")
+    counted = _valid(spark, read_batches(spark, settings.path("_counted_events"), _COUNTED_SCHEMA), settings)
     open_hours = _hourly_counts(counted.join(emitted.select("song_id", "window_start"), ["song_id", "window_start"], "left_anti"))
-    return emitted.unionByName(open_hours)
+    return emitted.where("plays > 0").unionByName(open_hours)
 
 
 # Interactions upsert ----------------------------------------------------------------------
@@ -232,6 +272,7 @@ def interactions_upsert(spark: SparkSession, source: str, settings: StreamSettin
     table from the previous one.
     """
     pair_events, versions = settings.path("_pair_events"), settings.path("interactions")
+    written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable_id("msno") & is_usable_id("song_id"))
@@ -261,7 +302,7 @@ def interactions_upsert(spark: SparkSession, source: str, settings: StreamSettin
             )
         else:
             merged = agg.select("msno", "song_id", "target", F.coalesce(F.col("plays"), F.lit(0)).alias("plays"), "first_listen", "last_listen")
-        merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
+        write_version(merged, versions, batch_id, written)
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "interactions_upsert")
 
@@ -372,6 +413,7 @@ def song_neighbors(spark: SparkSession, source: str, settings: StreamSettings, k
     from encore.operators import cosine_pairs, top_neighbors, train_sample
 
     pairs_path, versions = settings.path("_train_pairs"), settings.path("song_neighbors")
+    written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable_id("msno") & is_usable_id("song_id"))
@@ -389,7 +431,7 @@ def song_neighbors(spark: SparkSession, source: str, settings: StreamSettings, k
         if prev is not None:
             kept = spark.read.schema(NEIGHBOR_SCHEMA).parquet(prev).join(affected, "song_id", "left_anti")
             lists = kept.unionByName(lists)
-        lists.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
+        write_version(lists, versions, batch_id, written)
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "song_neighbors")
 

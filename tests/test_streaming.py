@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import dedupe_listens, listen_interactions
 from encore.plans import batch
@@ -136,3 +137,31 @@ def test_a_replayed_batch_changes_nothing(spark, sf001):
         run_to_end(start(spark, src, s))
         assert os.path.exists(os.path.join(commits, str(last)))
         assert _rows(result(spark, s)) == before, name
+
+
+def test_files_out_of_order_and_random_ids_give_the_batch_result(spark, sf001, tmp_path):
+    """Files come newest first, and event IDs are spread over all 64 bits."""
+    listens = read_listens(spark, os.path.join(sf001, "listens.parquet")).withColumn("event_id", F.xxhash64("event_id"))
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    listens.orderBy("arrival_time").coalesce(1).write.parquet(str(tmp_path / "whole"))
+    spark.conf.unset("spark.sql.parquet.outputTimestampType")
+    table = pq.read_table(str(tmp_path / "whole"))
+    src = tmp_path / "src"
+    src.mkdir()
+    starts = range(0, table.num_rows, 5000)
+    for age, start in enumerate(reversed(starts)):
+        path = src / f"p{start:06d}.parquet"
+        pq.write_table(table.slice(start, 5000), path)
+        os.utime(path, (1_000_000_000 + age, 1_000_000_000 + age))
+    one, many = StreamSettings(str(tmp_path / "one")), StreamSettings(str(tmp_path / "many"), max_files_per_trigger=1)
+    run_to_end(song_plays_hourly(spark, str(tmp_path / "whole"), one))
+    run_to_end(song_plays_hourly(spark, str(src), many))
+    assert _rows(hourly_song_plays(spark, many)) == _rows(hourly_song_plays(spark, one))
+    many = StreamSettings(str(tmp_path / "more"), max_files_per_trigger=1)
+    run_to_end(ingest_listens(spark, str(src), many))
+    usable = listens.where("msno is not null and msno <> '' and song_id is not null and song_id <> ''")
+    assert _rows(ingested_listens(spark, many)) == _rows(dedupe_listens(usable))
+    blocks = [name for name in os.listdir(many.path("_seen_events")) if name.startswith("event_block=")]
+    assert len(blocks) <= 16
+    run_to_end(interactions_upsert(spark, str(src), many))
+    assert len([v for v in os.listdir(many.path("interactions")) if v.startswith("v=")]) <= 3
