@@ -10,14 +10,14 @@ from encore.operators.interactions import usable_listens
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_song_listeners(listens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per song with HyperLogLog++:
+def approx_song_listeners(listens: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Approximate distinct listeners per song with HyperLogLog sketches:
     song_id, listeners_approx. Sketches merge map-side, so a chart song
-    never gathers its listeners in one task."""
+    never gathers its listeners in one task, and the sketch of a song with
+    few listeners stays small. The standard error is below 1%."""
     u = usable_listens(listens.select("msno", "song_id"))
-    return u.groupBy("song_id").agg(
-        F.greatest(F.approx_count_distinct("msno", rsd), F.lit(1)).cast("bigint").alias("listeners_approx")
-    )
+    sketch = F.hll_sketch_agg("msno", log2_registers)
+    return u.groupBy("song_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("listeners_approx"))
 
 
 def degree_quantiles(interactions: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:

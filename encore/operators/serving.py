@@ -44,13 +44,12 @@ def cold_requests(requests: DataFrame, members: DataFrame, interactions: DataFra
     reqs = distinct_requests(requests).select("request_id", "msno")
     known = members.select("msno").unionByName(interactions.select("msno")).distinct().withColumn("_known", F.lit(True))
     trained = train.select("msno").distinct().withColumn("_trained", F.lit(True))
-    tagged = reqs.join(known, "msno", "left").join(trained, "msno", "left")
-    reason = (
-        F.when(~is_usable_id("msno"), F.lit("missing_msno"))
-        .when(F.col("_known").isNull(), F.lit("unknown_member"))
-        .when(F.col("_trained").isNull(), F.lit("no_history"))
-    )
-    return tagged.select("request_id", "msno", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Requests without a member would all share one key of the joins.
+    missing = reqs.where(~is_usable_id("msno")).select("request_id", "msno", F.lit("missing_msno").alias("reason"))
+    tagged = reqs.where(is_usable_id("msno")).join(known, "msno", "left").join(trained, "msno", "left")
+    reason = F.when(F.col("_known").isNull(), F.lit("unknown_member")).when(F.col("_trained").isNull(), F.lit("no_history"))
+    cold = tagged.select("request_id", "msno", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return missing.unionByName(cold)
 
 
 def longest_length(requests: DataFrame) -> int:

@@ -30,6 +30,7 @@ from encore.functions import quantized_cosine, q_from_similarity, similarity_fro
 
 DEFAULT_BLOCK_ROWS = 256
 DEFAULT_PAIR_ROWS_PER_TASK = 4_000_000
+MOST_PAIR_TASKS = 50_000
 
 
 def degrees(df: DataFrame, key: str, name: str = "d") -> DataFrame:
@@ -64,21 +65,20 @@ def _tag_blocks(df: DataFrame, entity: str, feature: str, block_rows: int) -> Da
     return tagged.withColumn("_blk", F.pmod(F.xxhash64(F.col(entity)), F.col("_nb")).cast("int"))
 
 
-def pair_partitions(df: DataFrame, feature: str, rows_per_task: int = DEFAULT_PAIR_ROWS_PER_TASK) -> int:
+def pair_partitions(left: DataFrame, degree_col: str = "_fd", rows_per_task: int = DEFAULT_PAIR_ROWS_PER_TASK) -> int:
     """Partitions for the pair join, sized by its output.
 
-    The self join emits sum(d^2) rows over the features' degrees d,
-    which can exceed the input by orders of magnitude. Adaptive
-    execution sizes partitions by the join's input, so the join stage
-    gets an explicit count: at least the session's shuffle partitions
-    and four tasks per core (a hot block never holds up the stage), and
-    enough that each task emits about rows_per_task pairs. The sum is
-    one small aggregate over the feature degrees.
+    Each left row meets as many rows as its feature has, which can exceed
+    the input by orders of magnitude. Adaptive execution sizes partitions
+    by the join's input, so the join stage gets an explicit count: at
+    least the session's shuffle partitions and four tasks per core (a hot
+    block never holds up the stage), and enough that each task emits
+    about rows_per_task pairs, up to what one stage can schedule.
     """
-    spark = df.sparkSession
+    spark = left.sparkSession
     floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    est = degrees(df, feature, "_fd").agg(F.sum(F.col("_fd") * F.col("_fd"))).first()[0] or 0
-    return max(floor, -(-int(est) // (2 * rows_per_task)))
+    est = left.agg(F.sum(degree_col)).first()[0] or 0
+    return max(floor, min(MOST_PAIR_TASKS, -(-int(est) // (2 * rows_per_task))))
 
 
 def cosine_pairs(
@@ -97,39 +97,43 @@ def cosine_pairs(
     df holds one row per (entity, feature). q is the quantised cosine
     floor(shared / sqrt(d_a * d_b) * 1e9 + 0.5) and similarity = q / 1e9.
 
-    Since shared is symmetric, the join emits each unordered pair once
-    (a <= b) and the counted pairs are mirrored afterwards, which halves
-    the rows to aggregate. Both sides are hash-partitioned on the block
+    Since shared is symmetric, only blocks i <= j of a feature meet, the
+    join emits each unordered pair once, and the counted pairs are
+    mirrored afterwards. Both sides are hash-partitioned on the block
     key (feature, left block, right block) into ``partitions`` tasks
     (pair_partitions() by default).
 
     pair_features, if given, restricts which features count towards
     shared (degrees still count every feature). left_entities, if
-    given, restricts the left side to those entities, which keeps the
-    cost proportional to them when only a few lists are needed.
+    given, restricts the left side to those entities and the right side to
+    their features, which keeps the cost proportional to them when only a
+    few lists are needed.
     """
     other = other or f"other_{entity}"
     base = df.select(entity, feature)
     tagged = _tag_blocks(base, entity, feature, block_rows)
     if pair_features is not None:
         tagged = tagged.join(pair_features.select(feature).distinct(), feature, "left_semi")
-    n = partitions or pair_partitions(tagged.select(entity, feature), feature)
     keys = [feature, "_bl", "_br"]
-    left_src = tagged
+    left_src = right_src = tagged
     if left_entities is not None:
         left_src = tagged.join(left_entities.select(entity).distinct(), entity, "left_semi")
+        right_src = tagged.join(left_src.select(feature).distinct(), feature, "left_semi")
+    n = partitions or pair_partitions(left_src)
+    # All pairs need each two blocks of a feature to meet once only.
+    first, last = (F.col("_blk"), F.col("_blk")) if left_entities is None else (F.lit(0), F.col("_nb") - 1)
     left = left_src.select(
         feature,
         F.col(entity).alias("_a"),
         F.col("_d").alias("_da"),
         F.col("_blk").alias("_bl"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_br"),
+        F.explode(F.sequence(first, F.col("_nb") - 1)).alias("_br"),
     ).repartition(n, *keys)
-    right = tagged.select(
+    right = right_src.select(
         feature,
         F.col(entity).alias("_b"),
         F.col("_d").alias("_db"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bl"),
+        F.explode(F.sequence(F.lit(0), last)).alias("_bl"),
         F.col("_blk").alias("_br"),
     ).repartition(n, *keys)
     joined = left.join(right, keys)
@@ -140,7 +144,16 @@ def cosine_pairs(
         )
 
     if left_entities is None:
-        half = counted(joined.where(F.col("_a") <= F.col("_b")))
+        once = joined.where((F.col("_bl") < F.col("_br")) | (F.col("_a") <= F.col("_b")))
+        turned = F.col("_a") > F.col("_b")
+        half = counted(
+            once.select(
+                F.least("_a", "_b").alias("_a"),
+                F.greatest("_a", "_b").alias("_b"),
+                F.when(turned, F.col("_db")).otherwise(F.col("_da")).alias("_da"),
+                F.when(turned, F.col("_da")).otherwise(F.col("_db")).alias("_db"),
+            )
+        )
         # Mirror in one pass over the counted pairs (a union would plan
         # the join and aggregate twice).
         fwd = F.struct(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col("_da").alias("da"), F.col("_db").alias("db"))

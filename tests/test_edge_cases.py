@@ -167,6 +167,6 @@ def test_hot_song_is_split_into_block_cells(spark):
     cold = tagged.where(F.col("song_id") != "hit").agg(F.max("_nb")).first()[0]
     assert cold == 1
     # Partitions follow the pair volume, not the row count.
-    assert pair_partitions(df, "song_id", rows_per_task=10_000) >= 1000**2 // 20_000
+    assert pair_partitions(tagged, rows_per_task=10_000) >= 1000**2 // 20_000
     exact = sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=64).collect())
     assert exact == sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=10**6, partitions=8).collect())
