@@ -9,7 +9,6 @@ edits must leave, a banded alignment decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -184,9 +184,3 @@ def read_slots(spark: SparkSession, folder: str, length: int, per_shard: int, fi
     slots = F.sequence(F.greatest("start", F.lit(first)), F.least(F.col("start") + (F.col("length") / stride).cast("bigint") - 1, F.lit(last)))
     cut = F.transform(slots, lambda slot: F.struct(slot.alias("slot"), F.substring("content", ((slot - F.col("start")) * stride + 1).cast("int"), F.lit(2 * length)).alias("tokens")))
     return wanted.select(F.inline(cut))
-
-
-def token_shards(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataFrame:
-    """The training order of `docs` under the byte-pair vocabulary in the rank file at `vocabulary`."""
-    with open(vocabulary, "rb") as file:
-        return sequences_in_order(docs, file.read())
