@@ -21,15 +21,17 @@ from encore.operators.similarity import (
 )
 from encore.operators.recommend import (
     exclude_seen,
+    explain_item_based,
     history,
     item_based_candidates,
+    popular_unheard,
     recommend_item_based,
     recommend_user_based,
     scored,
     top_n,
     user_based_candidates,
 )
-from encore.operators.evaluate import compare_models, draw_users, ground_truth, precision_all_members, precision_by_draw
+from encore.operators.evaluate import compare_models, draw_users, ground_truth, list_quality, precision_all_members, precision_by_draw
 from encore.operators.quality import dedupe_listens, validate_listens
 from encore.operators.profile import approx_song_listeners, degree_quantiles, interaction_profile, song_popularity
 from encore.operators.serving import (

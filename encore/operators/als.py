@@ -11,8 +11,10 @@ from __future__ import annotations
 import time
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.sources.schemas import DICTIONARY_SCHEMAS
@@ -137,6 +139,60 @@ def load_als(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataF
     return model, users, items
 
 
+def saved_version(spark: SparkSession, path: str) -> str:
+    """The name of the newest complete version saved under path."""
+    root = _newest_version(spark, path.rstrip("/"))
+    if root is None:
+        raise FileNotFoundError(f"no complete saved ALS model at {path}")
+    return root.rsplit("/", 1)[-1]
+
+
+def fold_in(
+    model: ALSModel,
+    items: DataFrame,
+    weighted: DataFrame,
+    reg_param: float = DEFAULT_REG_PARAM,
+    alpha: float = DEFAULT_ALPHA,
+    user_col: str = "msno",
+    item_col: str = "song_id",
+) -> DataFrame:
+    """Vectors for members the model was not fitted on: kind, id, features.
+
+    weighted has one row per pair: user_col, item_col and weight. Each
+    member's vector solves the same normal equations as a step of the fit,
+    with the songs' vectors as they are. Songs without a vector don't
+    count, and members without any other song get no row. The sums of the
+    equations are ordinary grouped aggregates; only the small systems they
+    give are solved in Python, a batch at a time.
+    """
+    rank = model.rank
+    upper = [(i, j) for i in range(rank) for j in range(i, rank)]
+    vectors = model.itemFactors.select(F.col("id").alias("idx"), F.col("features").cast("array<double>").alias("_y"))
+
+    def products(weight: Column) -> Column:
+        return F.array(*[F.sum(weight * F.col("_y")[i] * F.col("_y")[j]) for i, j in upper])
+
+    shared = vectors.agg(products(F.lit(1.0))).first()[0]
+    rows, columns = map(list, zip(*upper))
+
+    @F.pandas_udf("array<float>")
+    def solve(own: pd.Series, right: pd.Series, n: pd.Series) -> pd.Series:
+        sums = np.stack(own.to_numpy()) + np.array(shared)
+        left = np.empty((len(sums), rank, rank))
+        left[:, rows, columns] = left[:, columns, rows] = sums
+        left += reg_param * n.to_numpy()[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(left, np.stack(right.to_numpy())[:, :, None])[:, :, 0].astype("float32")))
+
+    confidence = F.col("weight").cast("double") * alpha
+    known = weighted.join(items.select("idx", item_col), item_col).join(vectors, "idx")
+    equations = known.groupBy(user_col).agg(
+        products(confidence).alias("own"),
+        F.array(*[F.sum((confidence + 1) * F.col("_y")[i]) for i in range(rank)]).alias("right"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return equations.select(F.lit("user").alias("kind"), F.col(user_col).alias("id"), solve("own", "right", "n").alias("features"))
+
+
 def factor_table(model: ALSModel, users: DataFrame, items: DataFrame, user_col: str = "msno", item_col: str = "song_id") -> DataFrame:
     """Factor vectors by original ID: kind ('user' or 'song'), id, features."""
     u = model.userFactors.join(users.select(F.col("idx").alias("id"), user_col), "id").select(

@@ -121,3 +121,36 @@ def recommend_item_based(
 ) -> DataFrame:
     """Item-based top-n lists."""
     return top_n(item_based_candidates(train, neighbors, users, user_col, item_col), n, user_col, item_col)
+
+
+def popular_unheard(pairs: DataFrame, songs: DataFrame, users: DataFrame, n: int = 20, user_col: str = "msno", item_col: str = "song_id") -> DataFrame:
+    """Each member's n most widely held songs among those not in pairs:
+    user_col, item_col, rank.
+
+    songs is the dictionary of pairs, whose idx is the order of
+    popularity. A member's i-th held song (from 0) at position p has p - i
+    unheard songs before it, so those with fewer than n say how far down
+    the list has to reach; nothing beyond is looked at.
+    """
+    members = users.select(user_col).distinct()
+    held = pairs.join(members, user_col, "left_semi").join(songs.select(item_col, "idx"), item_col)
+    before = F.col("idx") - F.row_number().over(Window.partitionBy(user_col).orderBy("idx")) + 1
+    top_held = held.withColumn("_before", before).where(F.col("_before") < n).groupBy(user_col).agg(F.collect_list("idx").alias("_held"))
+    reach = members.join(top_held, user_col, "left").withColumn("_held", F.coalesce("_held", F.array().cast("array<int>")))
+    positions = F.array_except(F.sequence(F.lit(0), F.size("_held") + F.lit(n - 1)), "_held")
+    listed = reach.select(user_col, F.posexplode(positions).alias("_at", "idx"))
+    return listed.join(songs.select("idx", item_col), "idx").select(user_col, item_col, (F.col("_at") + 1).alias("rank"))
+
+
+def explain_item_based(recs: DataFrame, train: DataFrame, neighbors: DataFrame, user_col: str = "msno", item_col: str = "song_id") -> DataFrame:
+    """The songs of a member's history behind each list row: user_col,
+    item_col, reason_<item_col>, similarity, reason_rank.
+
+    The similarities of a row's reasons add up to its score.
+    """
+    reason, nb_col = f"reason_{item_col}", f"neighbor_{item_col}"
+    listed = neighbors.select(F.col(item_col).alias(reason), F.col(nb_col).alias(item_col), "similarity")
+    held = history(train, recs, user_col, item_col).withColumnRenamed(item_col, reason)
+    reasons = held.join(listed, reason).join(recs.select(user_col, item_col), [user_col, item_col])
+    w = Window.partitionBy(user_col, item_col).orderBy(F.col("similarity").desc(), F.col(reason).asc())
+    return reasons.select(user_col, item_col, reason, "similarity", F.row_number().over(w).alias("reason_rank"))

@@ -8,6 +8,10 @@ workspace (see encore.plans.workspace).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,12 +24,15 @@ from encore.operators import (
     dedupe_listens as _dedupe_listens,
     degree_quantiles as _degree_quantiles,
     draw_users,
+    explain_item_based,
     ground_truth,
     interaction_profile as _interaction_profile,
     item_based_candidates,
     l2_normalize,
+    list_quality,
     missing_from_catalog,
     nearest_neighbors,
+    popular_unheard,
     precision_all_members as _precision_all_members,
     precision_by_draw,
     request_histories as _request_histories,
@@ -48,6 +55,10 @@ from encore.plans.pipeline import LIST_LENGTH, SONG_NEIGHBORS, USER_NEIGHBORS, P
 from encore.sources import LISTENS_SCHEMA, NEIGHBOR_SCHEMAS, read_table, write_table
 
 
+#: Where evaluations over time part the log: earlier arrivals train, later ones test.
+SPLIT_AT = datetime(2026, 10, 1)
+
+
 def _p(spark: SparkSession, data_dir: str) -> Pipeline:
     return Pipeline(spark, data_dir)
 
@@ -195,6 +206,38 @@ def song_cf_named_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_names(top_n(_song_cf_candidates(p), LIST_LENGTH), p.catalog)
 
 
+def explain_song_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item-based list row with the member's own songs that led to it
+    ("because you played ..."), named where the catalogue has a name."""
+    p = _p(spark, data_dir)
+    reasons = explain_item_based(p.stored_lists()["song_cf"], p.stored_train(), p.stored_song_neighbors())
+    names = p.stored_catalog().select("song_id", "name")
+    reason_names = names.select(F.col("song_id").alias("reason_song_id"), F.col("name").alias("reason_name"))
+    named = reasons.join(names, "song_id", "left").join(reason_names, "reason_song_id", "left")
+    return named.select("msno", "song_id", "name", "reason_song_id", "reason_name", "similarity", "reason_rank")
+
+
+def refresh_lists(spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2026, 12, 1)) -> DataFrame:
+    """Store the sample, neighbour tables and lists of the present log and
+    return the list entries that changed since last_refresh (UTC).
+
+    An entry of only one of the two lists has a null rank in the other;
+    score is the new one, null where the song left the list. The tables of
+    each state of the log lie in a folder of their own.
+    """
+    new, old = Pipeline(spark, data_dir), Pipeline(spark, data_dir, until=last_refresh)
+    new.stored_dictionaries()
+    before = old.stored_lists()
+    changes = None
+    for model, now in new.stored_lists().items():
+        was = before[model].select("msno", "song_id", F.col("rank").alias("old_rank"), F.col("score").alias("old_score"))
+        both = now.withColumnRenamed("rank", "new_rank").join(was, ["msno", "song_id"], "full")
+        same = F.col("old_rank").eqNullSafe(F.col("new_rank")) & F.col("old_score").eqNullSafe(F.col("score"))
+        changed = both.where(~same).select(F.lit(model).alias("model"), "msno", "song_id", "old_rank", "new_rank", "score")
+        changes = changed if changes is None else changes.unionByName(changed)
+    return changes
+
+
 def _check_user_index(user_index) -> int:
     if user_index is None:
         raise ValueError("user_index is required")
@@ -296,6 +339,12 @@ def song_cf_top20_full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_n(item_based_candidates(full, nbr), LIST_LENGTH)
 
 
+def approx_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate member neighbour lists with exact similarities, at a
+    cost linear in the training rows (see approx_neighbor_table)."""
+    return approx_neighbor_table(_p(spark, data_dir).train, "msno", "song_id", USER_NEIGHBORS)
+
+
 # ALS -----------------------------------------------------------------------------
 
 
@@ -355,6 +404,20 @@ def train_then_reload_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_reload(spark, data_dir)
 
 
+def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ALS vectors for the members without training rows, from their
+    own listens, and return them beside the saved model's song vectors.
+    Never fits or changes the model; fails where none is saved."""
+    members, factors = _p(spark, data_dir).stored_new_members()
+    return members.unionByName(factors.where(F.col("kind") == "song"))
+
+
+def train_then_fold_in_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train unless the present log has a model, then fold in the others."""
+    _p(spark, data_dir).als_model()
+    return als_fold_in(spark, data_dir)
+
+
 # Evaluation --------------------------------------------------------------------
 
 
@@ -445,6 +508,78 @@ def precision_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return u.unionByName(s)
 
 
+def als_precision_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean precision of the saved ALS model's lists over every member,
+    with training songs allowed (als) and excluded (als_unseen)."""
+    p = _p(spark, data_dir)
+    model, users, songs = p.als_model()
+    allowed = als_ops.recommend_als(model, users, songs, n=LIST_LENGTH)
+    unseen = als_ops.recommend_als_unseen(model, users, songs, p.train, n=LIST_LENGTH)
+    members, _ = p.stored_dictionaries()
+    return _precision_all_members(members, allowed, p.interactions, "als").unionByName(
+        _precision_all_members(members, unseen, p.interactions, "als_unseen")
+    )
+
+
+def _time_split(spark: SparkSession, data_dir: str, split_at: datetime) -> tuple[Pipeline, DataFrame, DataFrame, DataFrame]:
+    """The stages of the log before split_at, its pairs, the pairs first
+    heard later, and the members who have both."""
+    past = Pipeline(spark, data_dir, until=split_at)
+    pairs = past.interactions.select("msno", "song_id", "target")
+    everything = Pipeline(spark, data_dir).interactions.select("msno", "song_id")
+    future = past.stored_future(everything)
+    members = future.select("msno").distinct().join(past.stored_dictionaries()[0].select("msno"), "msno", "left_semi")
+    return past, pairs, future, members
+
+
+def evaluate_time_split(spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT) -> DataFrame:
+    """How well lists built on the listens before split_at (UTC) foresee the
+    songs that members first play later: both neighbourhood models and, as
+    a baseline, the most widely heard songs."""
+    past, pairs, future, members = _time_split(spark, data_dir, split_at)
+    lists = {
+        "user_cf": top_n(user_based_candidates(pairs, past.stored_user_neighbors(full_log=True), members), LIST_LENGTH),
+        "song_cf": top_n(item_based_candidates(pairs, past.stored_song_neighbors(full_log=True), members), LIST_LENGTH),
+        "popular": popular_unheard(pairs, past.stored_dictionaries()[1], members, LIST_LENGTH),
+    }
+    rows = [list_quality(recs, future, members).select(F.lit(model).alias("model"), "*") for model, recs in lists.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def tune_als(
+    spark: SparkSession,
+    data_dir: str,
+    split_at: datetime = SPLIT_AT,
+    num_factors: Sequence[int] = (10, 30),
+    reg_params: Sequence[float] = (0.01, 0.1),
+    alphas: Sequence[float] = (1.0, 10.0),
+) -> DataFrame:
+    """Fit ALS on the listens before split_at with every combination of
+    settings, measure each on the songs that members first play later, and
+    save the best model as als_tuned among the stages of the earlier log.
+
+    Ties go to the fewest factors, then the smallest reg_param and alpha.
+    """
+    past, pairs, future, members = _time_split(spark, data_dir, split_at)
+    users, songs = past.stored_dictionaries()
+    weighted = past.stored_weighted_log()
+    blocks = als_ops.blocks_for(weighted.count())
+    evaluated = users.join(members, "msno", "left_semi")
+    best, rows = None, []
+    for rank, reg_param, alpha in sorted(product(num_factors, reg_params, alphas)):
+        model = als_ops.fit_als(weighted, rank=rank, reg_param=reg_param, alpha=alpha, num_blocks=blocks)
+        recs = als_ops.recommend_als_unseen(model, evaluated, songs, pairs, n=LIST_LENGTH)
+        quality = list_quality(recs, future, members).first()
+        rows.append((rank, float(reg_param), float(alpha), *quality))
+        if best is None or (quality["mean_precision"] or 0.0) > best[0]:
+            best = (quality["mean_precision"] or 0.0, len(rows) - 1, model)
+    als_ops.save_als(best[2], users, songs, past.stage_path("als_tuned"), overwrite=True)
+    return spark.createDataFrame(
+        [(*row, i == best[1]) for i, row in enumerate(rows)],
+        "num_factors int, reg_param double, alpha double, n_members bigint, mean_precision double, mean_recall double, best boolean",
+    )
+
+
 # Serving -------------------------------------------------------------------------
 
 

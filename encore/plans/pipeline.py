@@ -12,9 +12,11 @@ of the plans built on them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import (
     build_dictionary,
@@ -23,9 +25,12 @@ from encore.operators import (
     encode,
     implicit_weights,
     in_train_sample,
+    item_based_candidates,
     listen_interactions,
     neighbor_table,
+    top_n,
     train_sample,
+    user_based_candidates,
 )
 from encore.operators import als as als_ops
 from encore.plans.workspace import Workspace, feed_version
@@ -33,8 +38,11 @@ from encore.sources import (
     CATALOG_SCHEMA,
     DICTIONARY_SCHEMAS,
     ENCODED_SCHEMA,
+    FACTORS_SCHEMA,
     INTERACTIONS_SCHEMA,
+    LISTS_SCHEMA,
     NEIGHBOR_SCHEMAS,
+    PAIRS_SCHEMA,
     TRAIN_SCHEMA,
     WEIGHTED_SCHEMA,
     read_listens,
@@ -52,10 +60,16 @@ LIST_LENGTH = 20
 
 
 class Pipeline:
-    """Lazily built stages over the feeds in ``data_dir``."""
+    """Lazily built stages over the feeds in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
+    With ``until`` (UTC where it names no zone), the stages see only the
+    listens that arrived before that time and are stored apart from those
+    of the whole log.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None, until: datetime | None = None):
         self.spark = spark
+        self.until = until if until is None or until.tzinfo else until.replace(tzinfo=timezone.utc)
         self.data_dir = data_dir.rstrip("/")
         self.ws = workspace or Workspace.for_data(spark, data_dir)
         self._versions: dict[str, str] = {}
@@ -65,7 +79,10 @@ class Pipeline:
         return f"{self.data_dir}/{name}.parquet"
 
     def listens(self, columns=None) -> DataFrame:
-        return read_listens(self.spark, self.feed_path("listens"), columns)
+        listens = read_listens(self.spark, self.feed_path("listens"))
+        if self.until is not None:
+            listens = listens.where(F.col("arrival_time") < F.lit(self.until))
+        return listens if columns is None else listens.select(*columns)
 
     def songs(self, columns=None) -> DataFrame:
         return read_songs(self.spark, self.feed_path("songs"), columns)
@@ -128,7 +145,8 @@ class Pipeline:
 
     def stage_path(self, name: str, feed: str = "listens") -> str:
         """Where a stage built from the present content of a feed lies."""
-        return self.ws.path(f"{feed}-{self._version(feed)}/{name}")
+        until = f"-until-{self.until.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}" if feed == "listens" and self.until else ""
+        return self.ws.path(f"{feed}-{self._version(feed)}{until}/{name}")
 
     def _stage(self, name: str, build: Callable[[], DataFrame], schema, feed: str = "listens") -> DataFrame:
         """The stored stage table of the feed's present content.
@@ -181,12 +199,45 @@ class Pipeline:
     def stored_weighted_sample(self) -> DataFrame:
         return self._stage("weighted_sample", lambda: implicit_weights(self.train, *self.stored_dictionaries()), WEIGHTED_SCHEMA)
 
+    def stored_lists(self) -> dict[str, DataFrame]:
+        """Both neighbourhood models' lists for every training member, by model."""
+        return {
+            "user_cf": self._stage(
+                "user_cf_lists", lambda: top_n(user_based_candidates(self.stored_train(), self.stored_user_neighbors()), LIST_LENGTH), LISTS_SCHEMA
+            ),
+            "song_cf": self._stage(
+                "song_cf_lists", lambda: top_n(item_based_candidates(self.stored_train(), self.stored_song_neighbors()), LIST_LENGTH), LISTS_SCHEMA
+            ),
+        }
+
+    def stored_future(self, everything: DataFrame) -> DataFrame:
+        """The pairs of a longer log that these stages' log does not hold."""
+        own = self.interactions.select("msno", "song_id")
+        return self._stage("future_pairs", lambda: everything.join(own, ["msno", "song_id"], "left_anti"), PAIRS_SCHEMA)
+
+    def stored_weighted_log(self) -> DataFrame:
+        """The ALS input over all interactions instead of the sample."""
+        pairs = self.interactions.select("msno", "song_id", "target")
+        return self._stage("weighted_log", lambda: implicit_weights(pairs, *self.stored_dictionaries()), WEIGHTED_SCHEMA)
+
     # ALS -------------------------------------------------------------------
     def saved_als(self, name: str = "als_sample", spark: SparkSession | None = None):
         """Load the model saved for the present log: (model, users, songs).
         Never fits; a missing or incomplete model is an error."""
         return als_ops.load_als(spark or self.spark, self.stage_path(name))
 
+    def stored_new_members(self, name: str = "als_sample") -> tuple[DataFrame, DataFrame]:
+        """Vectors for the members without training rows under the saved
+        model, stored per saved version of it, and the model's own vectors."""
+        model, users, songs = self.saved_als(name)
+        version = als_ops.saved_version(self.spark, self.stage_path(name))
+
+        def build() -> DataFrame:
+            newcomers = self.interactions.join(self.train.select("msno").distinct(), "msno", "left_anti")
+            return als_ops.fold_in(model, songs, newcomers.select("msno", "song_id", (F.col("target") + 1).alias("weight")))
+
+        return self._stage(f"{name}_new_members-{version}", build, FACTORS_SCHEMA), als_ops.factor_table(model, users, songs)
+
     def als_model(self, retrain: bool = False, name: str = "als_sample", full_log: bool = False):
         """Load the model saved for the present log, or fit and save one
         when none exists or retraining is requested: (model, users, songs)."""

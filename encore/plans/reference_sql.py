@@ -293,6 +293,74 @@ SELECT model, CAST(COUNT(*) AS BIGINT) AS n_members,
        AVG(CASE WHEN n_recs > 0 THEN CAST(hits AS DOUBLE) / n_recs END) AS mean_precision_with_list
 FROM per GROUP BY model"""
 
+EXPLAIN_SONG_CF_SQL = _with(_BASE, _SONG_TOP, _CATALOG) + """
+SELECT r.msno, r.song_id, c.name, h.song_id AS reason_song_id, rc.name AS reason_name, n.similarity,
+       CAST(ROW_NUMBER() OVER (PARTITION BY r.msno, r.song_id ORDER BY n.q DESC, h.song_id ASC) AS INTEGER) AS reason_rank
+FROM song_top r
+JOIN train h ON h.msno = r.msno
+JOIN song_nbr n ON n.song_id = h.song_id AND n.neighbor_song_id = r.song_id
+LEFT JOIN catalog c ON c.song_id = r.song_id
+LEFT JOIN catalog rc ON rc.song_id = h.song_id"""
+
+
+def _lists_until(time: str | None) -> str:
+    """A query for both models' lists from the listens before a time, or from all."""
+    log = "" if time is None else f"listens AS (SELECT * FROM main.listens WHERE arrival_time < TIMESTAMPTZ '{time}'),"
+    return f"""
+    SELECT * FROM (WITH {log} {_BASE}, {_USER_TOP}, {_SONG_TOP}
+      SELECT 'user_cf' AS model, * FROM user_top UNION ALL SELECT 'song_cf' AS model, * FROM song_top)"""
+
+
+REFRESH_LISTS_SQL = f"""
+WITH old AS ({_lists_until("2026-12-01 00:00:00+00")}),
+new AS ({_lists_until(None)})
+SELECT model, msno, song_id, o.rank AS old_rank, n.rank AS new_rank, n.score
+FROM old o FULL JOIN new n USING (model, msno, song_id)
+WHERE o.rank IS DISTINCT FROM n.rank OR o.score IS DISTINCT FROM n.score"""
+
+EVALUATE_TIME_SPLIT_SQL = _with(
+    _BASE,
+    """
+past AS (SELECT DISTINCT msno, song_id FROM usable WHERE arrival_time < TIMESTAMPTZ '2026-10-01 00:00:00+00'),
+future AS (
+  SELECT msno, song_id FROM interactions i
+  WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.msno = i.msno AND p.song_id = i.song_id)
+),
+evaluated AS (SELECT msno, COUNT(*) AS n_future FROM future WHERE msno IN (SELECT msno FROM past) GROUP BY msno)""",
+    _similarity("msno", "song_id", "past", "user_sim"),
+    _neighbors("msno", "user_sim", 30, "user_nbr"),
+    _user_cf("user_nbr", "past", "user_cand"),
+    _top("user_cand", 20, "user_top"),
+    _similarity("song_id", "msno", "past", "song_sim"),
+    _neighbors("song_id", "song_sim", 20, "song_nbr"),
+    _song_cf("song_nbr", "past", "song_cand"),
+    _top("song_cand", 20, "song_top"),
+    """
+popular AS (
+  SELECT e.msno, s.song_id
+  FROM evaluated e CROSS JOIN (SELECT song_id, COUNT(*) AS n FROM past GROUP BY song_id) s
+  WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.msno = e.msno AND p.song_id = s.song_id)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY e.msno ORDER BY s.n DESC, s.song_id ASC) <= 20
+),
+lists AS (
+  SELECT 'user_cf' AS model, msno, song_id FROM user_top
+  UNION ALL SELECT 'song_cf', msno, song_id FROM song_top
+  UNION ALL SELECT 'popular', msno, song_id FROM popular
+),
+per AS (
+  SELECT m.model, e.msno, e.n_future, COUNT(l.song_id) AS n_recs, COUNT(f.song_id) AS hits
+  FROM evaluated e CROSS JOIN (VALUES ('user_cf'), ('song_cf'), ('popular')) m(model)
+  LEFT JOIN lists l ON l.model = m.model AND l.msno = e.msno
+  LEFT JOIN future f ON f.msno = l.msno AND f.song_id = l.song_id
+  GROUP BY ALL
+)""",
+) + """
+SELECT m.model, COUNT(per.msno) AS n_members,
+       AVG(CASE WHEN n_recs = 0 THEN 0.0 ELSE CAST(hits AS DOUBLE) / n_recs END) FILTER (WHERE per.msno IS NOT NULL) AS mean_precision,
+       AVG(CAST(hits AS DOUBLE) / n_future) AS mean_recall
+FROM (VALUES ('user_cf'), ('song_cf'), ('popular')) m(model) LEFT JOIN per ON per.model = m.model
+GROUP BY m.model"""
+
 VALIDATE_LISTENS_SQL = """
 SELECT * FROM (
   SELECT *, CASE

@@ -12,8 +12,12 @@ from encore.sources.schemas import (
     WEIGHTED_SCHEMA,
     NEIGHBOR_SCHEMAS,
     CATALOG_SCHEMA,
+    FACTORS_SCHEMA,
+    LISTS_SCHEMA,
+    PAIRS_SCHEMA,
 )
 from encore.sources.tables import (
+    import_csv_feeds,
     read_listens,
     read_songs,
     read_members,
@@ -37,6 +41,10 @@ __all__ = [
     "WEIGHTED_SCHEMA",
     "NEIGHBOR_SCHEMAS",
     "CATALOG_SCHEMA",
+    "FACTORS_SCHEMA",
+    "LISTS_SCHEMA",
+    "PAIRS_SCHEMA",
+    "import_csv_feeds",
     "read_listens",
     "read_songs",
     "read_members",

@@ -116,6 +116,18 @@ NEIGHBOR_SCHEMAS = {
     ),
 }
 
+PAIRS_SCHEMA = _schema(
+    ("msno", StringType()),
+    ("song_id", StringType()),
+)
+
+LISTS_SCHEMA = _schema(
+    ("msno", StringType()),
+    ("song_id", StringType()),
+    ("score", DoubleType()),
+    ("rank", IntegerType()),
+)
+
 CATALOG_SCHEMA = SONGS_SCHEMA
 
 FACTORS_SCHEMA = _schema(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, FloatType, IntegerType, LongType, StructField, StructType
 
 from encore.functions import is_usable_id
 from encore.sources.schemas import (
@@ -24,6 +24,7 @@ from encore.sources.schemas import (
     SONGS_SCHEMA,
 )
 
+#: Null is an empty field and the empty text a quoted one; a backslash is an ordinary character; times are UTC.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -32,18 +33,23 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "timeZone": "UTC",
 }
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: Spark reads an unquoted empty field as nullValue and then turns every field equal to it into null, so it
+#: must be a text that no field holds.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ue000null\ue000", "emptyValue": ""}
+#: Wide enough for every 64-bit integer, also when written with decimals.
+CSV_INTEGER = DecimalType(38, 6)
 
 
 def _csv_read_schema(schema: StructType) -> StructType:
-    """Integer columns are read from CSV as doubles and cast afterwards,
+    """Integer columns are read from CSV as decimals and cast afterwards,
     so an index written as '12.0' still reads as 12 under ANSI mode."""
     fields = []
     for f in schema.fields:
         if isinstance(f.dataType, (IntegerType, LongType)):
-            fields.append(StructField(f.name, DoubleType(), True))
+            fields.append(StructField(f.name, CSV_INTEGER, True))
         else:
             fields.append(f)
     return StructType(fields)
@@ -58,7 +64,7 @@ def read_table(
 ) -> DataFrame:
     """Read a stored table with a declared schema."""
     if format == "csv":
-        df = spark.read.schema(_csv_read_schema(schema)).options(**CSV_OPTIONS).csv(path)
+        df = spark.read.schema(_csv_read_schema(schema)).options(**CSV_READ_OPTIONS).csv(path)
         df = df.select(
             *[
                 F.col(f.name).cast(f.dataType).alias(f.name)
@@ -90,7 +96,7 @@ def write_table(
         df = df.coalesce(1)
     writer = df.write.mode("overwrite").format(format)
     if format == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -147,3 +153,15 @@ def read_interactions(
 def read_catalog(spark: SparkSession, path: str, format: str = "parquet", schema: StructType = CATALOG_SCHEMA) -> DataFrame:
     """Load a catalogue table projected to song_id and name."""
     return read_table(spark, path, schema, format, ["song_id", "name"])
+
+
+def import_csv_feeds(spark: SparkSession, listens_csv: str, songs_csv: str, data_dir: str) -> DataFrame:
+    """Read the listen log and the catalogue from CSV files with headers into
+    the typed tables that all jobs read from data_dir; return the songs.
+
+    Texts may hold line breaks, so a file is never split: deliver a large
+    feed as many files. Existing tables are not replaced; they raise an error.
+    """
+    read_listens(spark, listens_csv, format="csv").write.parquet(f"{data_dir}/listens.parquet")
+    read_songs(spark, songs_csv, format="csv").write.parquet(f"{data_dir}/songs.parquet")
+    return read_songs(spark, f"{data_dir}/songs.parquet")

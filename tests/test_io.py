@@ -92,3 +92,22 @@ def test_jobs_store_their_tables(spark, sf0001):
     batch.build_song_neighbors(spark, sf0001)
     for name, feed in (("catalog", "songs"), ("user_neighbors", "listens"), ("song_neighbors", "listens")):
         assert table_exists(spark, p.stage_path(name, feed))
+
+
+def test_csv_feeds_import_without_any_change(spark):
+    from datetime import datetime
+
+    from encore.sources import LISTENS_SCHEMA, SONGS_SCHEMA, import_csv_feeds
+
+    folder = _tmp("feeds")
+    # Made-up feed rows for the test.
+    at = datetime(2026, 3, 1, 12, 30, 15, 123456)
+    names = ["", None, '""', '"', "\\", '\\"', " a ", "line\nbreak", "return\r\nhere", "a,b", "歌 노래", "null", "#"]
+    songs = spark.createDataFrame([(f"s{i}", name, name, None, "", 2**62 + i, -1, at) for i, name in enumerate(names)] * 2, SONGS_SCHEMA)
+    listens = spark.createDataFrame([(-(2**63) + i, name, "s1", None, "", name, 1, None, at) for i, name in enumerate(names)], LISTENS_SCHEMA)
+    write_table(songs, f"{folder}/songs.csv", "csv")
+    write_table(listens, f"{folder}/listens.csv", "csv")
+    back = import_csv_feeds(spark, f"{folder}/listens.csv", f"{folder}/songs.csv", f"{folder}/data")
+    assert back.schema == SONGS_SCHEMA
+    assert sorted(map(str, back.collect())) == sorted(map(str, songs.collect()))
+    assert sorted(map(str, spark.read.parquet(f"{folder}/data/listens.parquet").collect())) == sorted(map(str, listens.collect()))

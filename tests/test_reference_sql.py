@@ -61,6 +61,9 @@ EXACT = {
     "stream_serve_requests_song_cf": sql.STREAM_SERVE_REQUESTS_SONG_CF_SQL,
     "stream_song_neighbors": sql.STREAM_SONG_NEIGHBORS_SQL,
     "serve_cold_requests_popular": sql.SERVE_COLD_REQUESTS_POPULAR_SQL,
+    "explain_song_cf": sql.EXPLAIN_SONG_CF_SQL,
+    "refresh_lists": sql.REFRESH_LISTS_SQL,
+    "evaluate_time_split": sql.EVALUATE_TIME_SPLIT_SQL,
 }
 
 # A fast core run on the dirty copy of the feeds as well.
@@ -77,6 +80,9 @@ CORE = [
     "cold_requests",
     "stream_ingest_listens",
     "stream_song_plays_hourly",
+    "explain_song_cf",
+    "refresh_lists",
+    "evaluate_time_split",
 ]
 
 
