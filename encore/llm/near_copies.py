@@ -96,7 +96,8 @@ def fingerprint_links(prints: DataFrame, n_prints: int, radius: int) -> DataFram
     width = 64 // words
     word = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.expr(f"shiftrightunsigned(print, {i * width}) & {(1 << width) - 1}L").alias("value")) for i in range(words)]))
     entries = prints.select("print", word.alias("word"))
-    hot_above = max(SPLIT_ABOVE, words * n_prints // 1000)
+    # At most a million words can exceed this, and at three bits no more than 4 * 65,536 words exist.
+    hot_above = max(SPLIT_ABOVE, 4 * n_prints >> width, words * n_prints // 1_000_000)
     hot = entries.groupBy("word").count().filter(F.col("count") > hot_above)
     parts = F.ceil(F.col("count") / (8 * SPLIT_ABOVE)).cast("int")
     marked = entries.join(F.broadcast(hot.select(F.col("word").alias("hot_word"), parts.alias("parts"))), F.col("word") == F.col("hot_word"), "left")

@@ -31,6 +31,9 @@ PADDING = 0xFFFF
 #: A worker forgets its encoded words when it holds this many.
 CACHED_WORDS = 500_000
 ROUNDS = 6
+#: Documents that are numbered together; more where that would take over MOST_PARTITIONS partitions.
+DOCUMENTS_PER_PARTITION = 10_000
+MOST_PARTITIONS = 20_000
 
 
 class WordEncoder:
@@ -113,6 +116,13 @@ def encode_documents(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
     return docs.select("doc_id", encode(text_or_empty()).alias("encoded")).select("doc_id", "encoded.*")
 
 
+def in_fixed_order(encoded: DataFrame, n_documents: int) -> DataFrame:
+    """Deal encoded documents into partitions and sort them there, both by their content alone."""
+    content = F.xxhash64("ids")
+    partitions = min(MOST_PARTITIONS, max(1, -(-n_documents // DOCUMENTS_PER_PARTITION)))
+    return encoded.repartition(partitions, F.col("doc_id"), content).sortWithinPartitions("doc_id", content)
+
+
 def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: int = 20, per_shard: int = 8192, most_shards: int = 50_000) -> DataFrame:
     """Every sequence of `docs` with its slot in the training order, dealt out and sorted by shard.
 
@@ -124,10 +134,10 @@ def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: in
     columns are ignored.
 
     A shard has `per_shard` slots, or more where the corpus would need over
-    `most_shards` shards. The order depends on `key` and on how the input
-    was split into partitions when it was encoded.
+    `most_shards` shards. The order depends on `key` and the documents alone,
+    so another cluster or another split into files gives the same shards.
     """
-    encoded = keep(encode_documents(docs, ranks, length))
+    encoded = keep(in_fixed_order(encode_documents(docs, ranks, length), docs.count()))
     found = encoded.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum("n_sequences").alias("n")).orderBy("partition").collect()
     starts, total = {}, 0
     for row in found:

@@ -45,3 +45,10 @@ def test_shards_read_from_any_slot(spark, make_docs, odd_rows, vocabulary, tmp_p
     write_shards(sequences, str(tmp_path / "shards"))
     read = read_slots(spark, str(tmp_path / "shards"), 64, 100, 150, 420).collect()
     assert {r["slot"]: bytes(r["tokens"]) for r in read} == {slot: expected[slot] for slot in range(150, 421)}
+
+
+def test_order_does_not_depend_on_how_the_input_is_split(make_docs, odd_rows, vocabulary, monkeypatch):
+    monkeypatch.setattr("encore.llm.training_order.DOCUMENTS_PER_PARTITION", 3)
+    docs = make_docs(odd_rows)
+    orders = [[(r["slot"], r["doc_id"], bytes(r["tokens"])) for r in sequences_in_order(docs.repartition(n), vocabulary, length=64).orderBy("slot").collect()] for n in (1, 5)]
+    assert orders[0] == orders[1]
