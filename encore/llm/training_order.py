@@ -102,7 +102,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
 
     @F.arrow_udf("struct<n_sequences: bigint, ids: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, packer = WordEncoder(shared.value), zstandard.ZstdCompressor(level=1)
+        encoder, packer = WordEncoder(shared.value), zstandard.ZstdCompressor(level=3)
         end = np.array([encoder.end_of_text], "<u2").tobytes()
         for texts in batches:
             counts, packed = [], []
