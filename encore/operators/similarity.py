@@ -38,30 +38,37 @@ def degrees(df: DataFrame, key: str, name: str = "d") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def with_degrees(df: DataFrame, key: str, name: str = "d") -> DataFrame:
+    """Attach the number of rows that share each row's key.
+
+    The counts are checkpointed first. Joined straight to its own
+    aggregate, a frequent key would keep all of its rows in one task;
+    adaptive execution splits such a key only in a join of stored tables.
+    """
+    return df.join(degrees(df, key, name).checkpoint(), key)
+
+
 def l2_normalize(df: DataFrame, by: str, other: str, weight_col: str | None = None) -> DataFrame:
     """Scale each entity's vector to unit Euclidean length.
 
     Without weight_col every row weighs 1, so weight = 1 / sqrt(d). The
-    norm is a grouped aggregate joined back, not a window, so a hot
-    entity is summed with partial aggregation instead of in one task.
+    norm is a grouped aggregate, checkpointed and joined back, so a hot
+    entity is summed with partial aggregation and its rows can be split.
     """
     w = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
     base = df.select(by, other, w.alias("_w"))
     norms = base.groupBy(by).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     return (
-        base.join(norms.where(F.col("_norm") > 0), by)
+        base.join(norms.where(F.col("_norm") > 0).checkpoint(), by)
         .select(by, other, (F.col("_w") / F.col("_norm")).alias("weight"))
     )
 
 
 def _tag_blocks(df: DataFrame, entity: str, feature: str, block_rows: int) -> DataFrame:
-    """Rows (feature, entity, _d, _fd, _nb, _blk): the entity's degree, the
-    feature's degree and block count, and the entity's block within it."""
-    ent_deg = degrees(df, entity, "_d")
-    feat_deg = degrees(df, feature, "_fd").select(
-        feature, "_fd", F.greatest(F.lit(1), F.ceil(F.col("_fd") / F.lit(block_rows))).cast("int").alias("_nb")
-    )
-    tagged = df.join(ent_deg, entity).join(feat_deg, feature)
+    """Add to rows (entity, feature, _d) the feature's degree _fd and block
+    count _nb, and the entity's block _blk within it."""
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_fd") / F.lit(block_rows))).cast("int")
+    tagged = with_degrees(df, feature, "_fd").withColumn("_nb", blocks)
     return tagged.withColumn("_blk", F.pmod(F.xxhash64(F.col(entity)), F.col("_nb")).cast("int"))
 
 
@@ -90,6 +97,7 @@ def cosine_pairs(
     pair_features: DataFrame | None = None,
     left_entities: DataFrame | None = None,
     partitions: int | None = None,
+    degree: str | None = None,
 ) -> DataFrame:
     """Every ordered pair of entities sharing at least one feature, self
     pairs included: entity, other, shared, q, similarity.
@@ -107,10 +115,14 @@ def cosine_pairs(
     shared (degrees still count every feature). left_entities, if
     given, restricts the left side to those entities and the right side to
     their features, which keeps the cost proportional to them when only a
-    few lists are needed.
+    few lists are needed. degree names a column that already holds each
+    entity's number of rows; without it they are counted.
     """
     other = other or f"other_{entity}"
-    base = df.select(entity, feature)
+    if degree is None:
+        base = with_degrees(df.select(entity, feature), entity, "_d")
+    else:
+        base = df.select(entity, feature, F.col(degree).alias("_d"))
     tagged = _tag_blocks(base, entity, feature, block_rows)
     if pair_features is not None:
         tagged = tagged.join(pair_features.select(feature).distinct(), feature, "left_semi")
@@ -204,7 +216,8 @@ def top_neighbors(
 
 def ordinal_ids(df: DataFrame, col: str, id_col: str = "_id") -> DataFrame:
     """A 64-bit surrogate for each distinct value of col whose order is
-    the binary order of the values: col, id_col.
+    the binary order of the values, and the value's number of rows: col,
+    id_col, _d.
 
     A distributed sort numbers the values; the table is checkpointed so
     every later join sees the same numbers. Pairs of 8-byte surrogates
@@ -212,8 +225,7 @@ def ordinal_ids(df: DataFrame, col: str, id_col: str = "_id") -> DataFrame:
     IDs, and sorting by the surrogate sorts by the ID.
     """
     return (
-        df.select(col)
-        .distinct()
+        degrees(df, col, "_d")
         .orderBy(col)
         .withColumn(id_col, F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -240,12 +252,17 @@ def neighbor_table(
     to the rows of the full table.
     """
     ids = ordinal_ids(df, entity)
-    enc = df.select(entity, feature).join(ids, entity).select(F.col("_id").alias("_e"), feature)
+    enc = df.select(entity, feature).join(ids, entity).select(F.col("_id").alias("_e"), feature, "_d")
     left = None
     if left_entities is not None:
         left = left_entities.select(entity).distinct().join(ids, entity).select(F.col("_id").alias("_e"))
-    sim = cosine_pairs(enc, "_e", feature, "_o", block_rows, pair_features, left_entities=left)
+    sim = cosine_pairs(enc, "_e", feature, "_o", block_rows, pair_features, left_entities=left, degree="_d")
     lists = top_neighbors(sim, "_e", "_o", k, include_self, neighbor_col="_n")
+    return _with_entities(lists, ids, entity)
+
+
+def _with_entities(lists: DataFrame, ids: DataFrame, entity: str) -> DataFrame:
+    """Replace the surrogates _e and _n of a neighbour table by the entities' own IDs."""
     back = ids.select(F.col("_id").alias("_e"), F.col(entity))
     back_n = ids.select(F.col("_id").alias("_n"), F.col(entity).alias(f"neighbor_{entity}"))
     return lists.join(back, "_e").join(back_n, "_n").select(entity, f"neighbor_{entity}", "similarity", "rank")
@@ -272,74 +289,31 @@ def capped_features(df: DataFrame, feature: str, max_holders: int) -> DataFrame:
     return degrees(df, feature, "_fd").where(F.col("_fd") <= max_holders).select(feature)
 
 
-def approx_neighbor_table(
-    df: DataFrame,
-    entity: str,
-    feature: str,
-    k: int,
-    max_feature_degree: int = 64,
-    window: int = 32,
-    candidates: int = 60,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
+def approx_neighbor_table(df: DataFrame, entity: str, feature: str, k: int) -> DataFrame:
     """Approximate top-k neighbour lists with exact similarities.
 
-    1. Candidate pairs. A light feature (held by at most
-       max_feature_degree entities) pairs all of its holders, as in the
-       exact kernel. A heavy feature pairs each holder only with its
-       ``window`` least-held holders (lowest degree, then ID), in both
-       directions: those are the partners a shared heavy feature
-       favours most, since cosine divides by the partner's degree. The
-       pair volume is thus at most max_feature_degree + 2 * window
-       times the row count, however heavy a feature is.
-    2. Each entity keeps its best ``candidates`` pairs by the partial
-       shared count, plus its self pair.
-    3. Each candidate's exact shared count is recomputed from the full
-       data by matching the entity's features against the candidate's
-       rows, which costs ``candidates`` times the row count.
-    4. Lists are ranked by the exact quantised cosine and cut at k.
-
-    A pair can be missed only when it shares nothing but heavy features
-    and lies outside their windows; every returned similarity is exact.
+    Every holder of a feature is compared with the k holders of it that
+    have the lowest degree (then the lowest ID), itself included. Cosine
+    divides by the partner's degree, so these are the best k among all
+    partners that share this one feature only; just as many pairs are made
+    for a chart song as its listeners times k. The exact number of shared
+    features is then counted from the partner's side, which is the short one.
+
+    A partner can be missed only if it shares two features or more and is
+    among the k lowest holders of none of them.
     """
-    base = df.select(entity, feature)
-    deg = degrees(base, entity, "_d")
-    fdeg = degrees(base, feature, "_fd")
-    tagged = base.join(deg, entity).join(fdeg, feature)
-    light = tagged.where(F.col("_fd") <= max_feature_degree).select(entity, feature)
-    heavy = tagged.where(F.col("_fd") > max_feature_degree)
-
-    light_pairs = cosine_pairs(light, entity, feature, "_other", block_rows).select(entity, "_other", "shared")
-    # Heavy features: pair every holder with the feature's window of least-held holders.
-    w_low = Window.partitionBy(feature).orderBy(F.col("_d").asc(), F.col(entity).asc())
-    low = (
-        heavy.withColumn("_r", F.row_number().over(w_low))
-        .where(F.col("_r") <= window)
-        .select(feature, F.col(entity).alias("_low"))
-    )
-    fwd = heavy.select(feature, entity).join(low, feature).select(feature, entity, F.col("_low").alias("_other"))
-    bwd = fwd.select(feature, F.col("_other").alias(entity), F.col(entity).alias("_other"))
-    heavy_pairs = (
-        fwd.unionByName(bwd)
-        .distinct()
-        .groupBy(entity, "_other")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    partial = light_pairs.unionByName(heavy_pairs).groupBy(entity, "_other").agg(F.sum("shared").alias("shared"))
-    partial = partial.join(deg, entity).join(deg.select(F.col(entity).alias("_other"), F.col("_d").alias("_do")), "_other")
-    partial = partial.withColumn("q", quantized_cosine("shared", "_d", "_do"))
-    w = Window.partitionBy(entity).orderBy(F.col("q").desc(), F.col("_other").asc())
-    cand = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= candidates).select(entity, "_other")
-    selfs = base.select(entity).distinct().select(entity, F.col(entity).alias("_other"))
-    cand = cand.unionByName(selfs).distinct()
-    # Exact shared counts of the candidates.
-    held = base.select(F.col(entity).alias("_other"), F.col(feature))
+    ids = ordinal_ids(df, entity)
+    held = df.join(ids, entity).select(F.col("_id").alias("_e"), feature, "_d").checkpoint()
+    partner = [F.col("_e").alias("_o"), F.col("_d").alias("_do")]
+    lowest = Window.partitionBy(feature).orderBy(F.col("_d").asc(), F.col("_e").asc())
+    low = held.withColumn("_r", F.row_number().over(lowest)).where(F.col("_r") <= k).select(feature, *partner).checkpoint()
+    pairs = held.join(low, feature).select("_e", "_d", "_o", "_do")
+    pairs = pairs.unionByName(held.select("_e", "_d", *partner)).distinct()
     shared = (
-        cand.join(base, entity)
-        .join(held, ["_other", feature], "left_semi")
-        .groupBy(entity, "_other")
+        pairs.join(held.select(F.col("_e").alias("_o"), feature), "_o")
+        .join(held.select("_e", feature), ["_e", feature], "left_semi")
+        .groupBy("_e", "_d", "_o", "_do")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    exact = shared.join(deg, entity).join(deg.select(F.col(entity).alias("_other"), F.col("_d").alias("_do")), "_other")
-    sim = exact.select(entity, "_other", quantized_cosine("shared", "_d", "_do").alias("q"))
-    return top_neighbors(sim, entity, "_other", k)
+    sim = shared.select("_e", "_o", quantized_cosine("shared", "_d", "_do").alias("q"))
+    return _with_entities(top_neighbors(sim, "_e", "_o", k, neighbor_col="_n"), ids, entity)

@@ -197,13 +197,13 @@ def user_cf_top20_k20(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_cf_named_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named user-based top-20 lists of every member."""
     p = _p(spark, data_dir)
-    return with_names(top_n(_user_cf_candidates(p), LIST_LENGTH), p.catalog)
+    return with_names(top_n(_user_cf_candidates(p), LIST_LENGTH), p.stored_catalog())
 
 
 def song_cf_named_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named item-based top-20 lists of every member."""
     p = _p(spark, data_dir)
-    return with_names(top_n(_song_cf_candidates(p), LIST_LENGTH), p.catalog)
+    return with_names(top_n(_song_cf_candidates(p), LIST_LENGTH), p.stored_catalog())
 
 
 def explain_song_cf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +377,7 @@ def als_named_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named ALS top-20 lists of every member."""
     p = _p(spark, data_dir)
     model, users, songs = p.als_model()
-    return with_names(als_ops.recommend_als(model, users, songs, n=LIST_LENGTH), p.catalog)
+    return with_names(als_ops.recommend_als(model, users, songs, n=LIST_LENGTH), p.stored_catalog())
 
 
 def als_for_user(spark: SparkSession, data_dir: str, user_index: int, n: int = LIST_LENGTH) -> DataFrame:
@@ -645,7 +645,7 @@ def serve_cold_requests_popular(spark: SparkSession, data_dir: str) -> DataFrame
     reqs = distinct_requests(p.requests(["request_id", "msno", "n"]))
     cold = _cold_requests(reqs.select("request_id", "msno"), p.members(["msno"]), p.interactions, p.train).select("request_id")
     lengths = reqs.select("request_id", "msno", F.coalesce(F.col("n"), F.lit(LIST_LENGTH)).alias("m")).where(F.col("m") > 0)
-    return popular_fallback(lengths.join(cold, "request_id", "left_semi"), p.interactions, p.catalog)
+    return popular_fallback(lengths.join(cold, "request_id", "left_semi"), p.interactions, p.stored_catalog())
 
 
 # Profiles --------------------------------------------------------------------------

@@ -1,10 +1,9 @@
 """Approximate neighbours keep exact similarities and high recall;
 served lists honour the requested length."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.similarity import approx_neighbor_table
+from encore.operators.similarity import approx_neighbor_table, neighbor_table
 from encore.plans import batch
 from encore.plans.pipeline import Pipeline
 
@@ -22,20 +21,26 @@ def _recall(exact, approx):
     return found / len(exact)
 
 
-@pytest.mark.parametrize("window", [6, 32])
-def test_approx_song_neighbors_recall_and_exact_values(spark, sf001, window):
+def test_approx_song_neighbors_recall_and_exact_values(spark, sf001):
     p = Pipeline(spark, sf001)
     exact = p.compute_song_neighbors().collect()
-    approx = approx_neighbor_table(p.train, "song_id", "msno", 20, max_feature_degree=2, window=window).collect()
+    approx = batch.approx_song_neighbors(spark, sf001).collect()
     sim = {(r.song_id, r.other_song_id): r.similarity for r in p.song_similarity().collect()}
     assert all(sim.get((r.song_id, r.neighbor_song_id)) == r.similarity for r in approx)
-    assert _recall(exact, approx) >= 0.9
+    assert _recall(exact, approx) >= 0.99
     per = {}
     for r in approx:
         per.setdefault(r.song_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 20 for v in per.values())
 
 
+def test_approx_lists_are_exact_where_one_feature_is_shared(spark):
+    # 300 members hold the same song, every third of them one more of their own.
+    rows = [(f"m{i:03}", "hit") for i in range(300)] + [(f"m{i:03}", f"own{i}") for i in range(0, 300, 3)]
+    df = spark.createDataFrame(rows, "msno string, song_id string")
+    assert set(approx_neighbor_table(df, "msno", "song_id", 5).collect()) == set(neighbor_table(df, "msno", "song_id", 5).collect())
+
+
 def test_served_lists_honour_length(spark, sf001):
     p = Pipeline(spark, sf001)
     reqs = p.requests().dropDuplicates(["request_id"]).select("request_id", "msno", "n")
