@@ -4,13 +4,15 @@ E-mail addresses, IP addresses, card numbers and phone numbers have a form
 of their own. Words have none, but a name that stands beside the same
 address wherever it occurs reveals it. How strongly a word reveals an
 entity is measured over the whole corpus: the information that they share,
-as a part of the information that the entity holds.
+as a part of the information that the entity holds. A word that reveals an entity is then marked wherever it stands,
+also far from the entity and in texts without it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,6 +39,10 @@ LEAST_CONTEXTS = 3
 #: Share of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
+#: Bits of the largest table that tells tasks which hashes may be in a set. More hashes than that cost time alone.
+MOST_BITS = 1 << 28
+#: Values in one bitmap of Spark's bitmap functions.
+BITMAP_BITS = 32768
 
 
 def luhn(digits: str) -> bool:
@@ -73,18 +79,33 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def plain_words(text: str, found: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words of `text` that no span in `found` touches."""
+    borders = sorted((start, end) for _, start, end in found)
+    reach = at = 0
+    for word in WORD.finditer(text):
+        while at < len(borders) and borders[at][0] < word.end():
+            reach = max(reach, borders[at][1])
+            at += 1
+        if reach <= word.start():
+            yield word
+
+
 def contexts(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
     """The words around each entity, with an identifier of the context that its copies share."""
+    if not found:
+        return []
     result = []
+    words = [(m.start(), m.end(), m.group().lower()) for m in plain_words(text, found)]
+    starts = [start for start, _, _ in words]
+    reach = 16 * CONTEXT_WORDS
     for _, start, end in found:
-        reach = 16 * CONTEXT_WORDS
-        before = [m for m in WORD.finditer(text, max(0, start - reach), start)][-CONTEXT_WORDS:]
-        after = [m for m in WORD.finditer(text, end, min(len(text), end + reach))][:CONTEXT_WORDS]
-        words = [m for m in before + after if not any(m.start() < e and s < m.end() for _, s, e in found)]
-        plain = [m.group().lower() for m in words]
+        before, after = bisect_left(starts, start), bisect_left(starts, end)
+        near = words[max(0, before - CONTEXT_WORDS) : before] + words[after : after + CONTEXT_WORDS]
+        plain = [word for first, last, word in near if first >= start - reach and last <= end + reach]
         entity = signed_hash(text[start:end].lower())
         context = signed_hash(" ".join(plain))
-        result += [{"entity": entity, "context": context, "word": word, "start": m.start(), "end": m.end()} for word, m in zip(plain, words)]
+        result += [{"entity": entity, "context": context, "word": signed_hash(word)} for word in plain]
     return result
 
 
@@ -94,11 +115,11 @@ def signed_hash(text: str) -> int:
 
 FOUND = pa.struct(
     [*((f"n_{kind}", pa.int64()) for kind in KINDS), ("base_sha256", pa.string()), ("base", pa.string())]
-    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]
+    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("word", pa.int64())])))]
 )
 FOUND_SQL = (
     "struct<n_email: bigint, n_ip: bigint, n_card: bigint, n_phone: bigint, base_sha256: string, base: string, "
-    "contexts: array<struct<entity: bigint, context: bigint, word: string, start: int, end: int>>>"
+    "contexts: array<struct<entity: bigint, context: bigint, word: bigint>>>"
 )
 
 
@@ -109,17 +130,40 @@ def describe(text: str) -> dict:
     return counts | {"base_sha256": hashlib.sha256(base.encode()).hexdigest(), "base": base, "contexts": contexts(text, found)}
 
 
+def bits_of(hashes: DataFrame) -> bytes:
+    """A table of bits in which the bit of every hash in the only column of `hashes` is set.
+
+    Its size is bounded, so it may also hold other hashes: it spares rows
+    that cannot match, and the match itself is left to a join.
+    """
+    (name,) = hashes.columns
+    n_bits = BITMAP_BITS
+    wanted = min(MOST_BITS, 16 * hashes.count())
+    while n_bits < wanted:
+        n_bits *= 2
+    slot = F.pmod(F.col(name), F.lit(n_bits)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table, size = bytearray(n_bits // 8), BITMAP_BITS // 8
+    for row in parts.collect():
+        table[(row["part"] - 1) * size : row["part"] * size] = row["bits"]
+    return bytes(table)
+
+
+def may_hold(bits: bytes, hashed: int) -> int:
+    slot = hashed % (8 * len(bits))
+    return bits[slot >> 3] >> (slot & 7) & 1
+
+
 def revealing_words(seen: DataFrame) -> DataFrame:
-    """How strongly words reveal entities: pair, disclosure and the rows that have the pair.
+    """The words that reveal an entity, each with its highest disclosure.
 
-    `seen` has pair, entity, word and context. Disclosure is the pointwise
+    `seen` has entity, word and context. Disclosure is the pointwise
     mutual information of entity and word over all contexts, divided by the
     information of the entity: 1 where the word stands nowhere else. Copies
     of a context count once.
     """
-    once = seen.groupBy("entity", "word", "context").agg(F.first("pair").alias("pair"), F.count("*").alias("n_rows"))
-    pairs = once.groupBy("entity", "word").agg(F.first("pair").alias("pair"), F.count("*").alias("together"), F.sum("n_rows").alias("n_rows"))
-    pairs = keep(pairs)
+    once = seen.select("entity", "word", "context").distinct()
+    pairs = keep(once.groupBy("entity", "word").agg(F.count("*").alias("together")))
     entities = seen.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     words = pairs.groupBy("word").agg(F.sum("together").alias("with_word"))
     everything = entities.agg(F.sum("with_entity")).first()[0] or 1
@@ -127,16 +171,54 @@ def revealing_words(seen: DataFrame) -> DataFrame:
     joined = frequent.join(entities, "entity").join(words, "word")
     shared = F.log(F.col("together") * F.lit(float(everything)) / (F.col("with_entity") * F.col("with_word")))
     own = F.log(F.lit(float(everything)) / F.col("with_entity"))
-    return joined.select("pair", "n_rows", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
+    judged = joined.select("word", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
+    return judged.filter(F.col("disclosure") >= GENERALISE_FROM).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+
+
+def places(text: str, bits: bytes) -> list[dict]:
+    """Where the words that `bits` may hold stand in `text`, outside personal data."""
+    told = {word for word in set(WORD.findall(text)) if may_hold(bits, signed_hash(word.lower()))}
+    if not told:
+        return []
+    found: dict[str, list[dict]] = {}
+    for m in plain_words(text, spans(text)):
+        if m.group() in told:
+            found.setdefault(m.group().lower(), []).append({"start": m.start(), "end": m.end()})
+    return [{"word": signed_hash(word), "at": at} for word, at in found.items()]
+
+
+PLACES = pa.list_(pa.struct([("word", pa.int64()), ("at", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+
+def mark_everywhere(texts: DataFrame, strong: DataFrame) -> DataFrame:
+    """All places of the words in `strong`: print and disclosing, for each different text that has any.
+
+    `texts` has print and text. Only words that may be in `strong` leave
+    the task that read them, and copies of a text are looked up once.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(bits_of(strong.select("word")))
+
+    @F.arrow_udf("array<struct<word: bigint, at: array<struct<start: int, end: int>>>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return pa.array([places(text.as_py(), bits.value) for text in texts], PLACES)
+
+    told = texts.select("print", look_up("text").alias("places")).filter(F.size("places") > 0).dropDuplicates(["print"])
+    found = keep(told.select("print", F.explode("places").alias("p")).select("print", "p.*"))
+    weighed = strong.join(found.groupBy("word").agg(F.count("*").alias("n_texts")), "word")
+    judged = attach(found, weighed, "word", "disclosure", "n_texts", F.xxhash64("print", "word"), hot_threshold(found.count()))
+    action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
+    terms = F.transform("at", lambda place: F.struct(place["start"].alias("start"), place["end"].alias("end"), F.col("action").alias("action")))
+    marked = judged.filter("disclosure is not null").withColumn("action", action).select("print", terms.alias("terms"))
+    return marked.groupBy("print").agg(F.sort_array(F.flatten(F.collect_list("terms"))).alias("disclosing"))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
-    """Find personal data in every whole text, and the words beside it that reveal it.
+    """Find personal data in every whole text, and the words that reveal it.
 
     Returns one row per row of `docs`: doc_id, the number of each kind,
     base_sha256 (of the listed spans of the four kinds), spans (all, as
-    kind:start:end in characters, end exclusive) and disclosing, the
-    revealing words as an array of (start, end, action), where action is
+    kind:start:end in characters, end exclusive) and disclosing, every place
+    of a revealing word as an array of (start, end, action), where action is
     `generalise` or `remove`. In spans these have the kind `term`. Null and
     empty texts hold nothing. Repeated rows are reported each, a null doc_id
     stays null, an empty table gives no rows; other columns are ignored.
@@ -147,17 +229,15 @@ def find_private_data(docs: DataFrame) -> DataFrame:
         return pa.array([describe(text.as_py()) for text in texts], FOUND)
 
     bound_text_batches(docs.sparkSession)
-    found = docs.select("doc_id", look(text_or_empty()).alias("found"), F.monotonically_increasing_id().alias("row"))
-    rows = keep(found.select("doc_id", "row", "found.*"))
-    seen = rows.select("row", F.explode("contexts").alias("c")).select("row", "c.*", F.xxhash64("c.entity", "c.word").alias("pair"))
-    strong = keep(revealing_words(seen).filter(F.col("disclosure") >= GENERALISE_FROM))
-    told = attach(seen.select("row", "pair", "start", "end"), strong, "pair", "disclosure", "n_rows", F.xxhash64("row", "start"), hot_threshold(rows.count()))
-    action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
-    terms = told.filter("disclosure is not null").groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", action.alias("action")))).alias("disclosing"))
-    joined = rows.drop("contexts").join(terms, "row", "left")
-    # A word between two entities may reveal both, to a different degree.
-    strictest = F.filter("disclosing", lambda t: (t["action"] == "remove") | ~F.exists("disclosing", lambda o: (o["start"] == t["start"]) & (o["action"] == "remove")))
-    disclosing = F.coalesce(strictest, F.array().cast("array<struct<start: int, end: int, action: string>>"))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("print", F.md5("text"))
+    found = texts.select("doc_id", "print", look("text").alias("found"), F.monotonically_increasing_id().alias("row"))
+    rows = keep(found.select("doc_id", "print", "row", "found.*"))
+    seen = rows.select(F.explode("contexts").alias("c")).select("c.*")
+    terms = mark_everywhere(texts.select("print", "text"), keep(revealing_words(seen)))
+    copies = rows.groupBy("print").agg(F.count("*").alias("n_rows"))
+    spread = F.md5(F.col("row").cast("string"))
+    joined = attach(rows.drop("contexts"), terms.join(copies, "print"), "print", "disclosing", "n_rows", spread, hot_threshold(rows.count()))
+    disclosing = F.coalesce("disclosing", F.array().cast("array<struct<start: int, end: int, action: string>>"))
     listed = F.transform(disclosing, lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
     all_spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), listed)
     return joined.select("doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", all_spans.alias("spans"), disclosing.alias("disclosing"))

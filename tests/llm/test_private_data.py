@@ -56,3 +56,18 @@ def test_a_name_beside_its_address_is_found(make_docs):
 def test_copies_of_one_context_reveal_nothing(make_docs):
     rows = [(i, "meet Quillon at quillon@mail.example tomorrow", "a") for i in range(20)]
     assert p.find_private_data(make_docs(rows)).filter("size(disclosing) > 0").count() == 0
+
+
+def test_a_revealing_name_is_marked_far_from_its_address(make_docs):
+    """Names and addresses are made up for the test."""
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, f"{letters[i] * 4} {letters[i + 1] * 5} ask Quillon, quillon@mail.example" + " and so on" * 50 + " says QUILLON", "a") for i in range(5)]
+    rows += [(10 + i, f"ask and say so on, {c * 3}@mail.example {c * 4} {c * 5}", "a") for i, c in enumerate(letters)]
+    rows += [(100 + i, "they ask and say so on", "a") for i in range(100)]
+    rows += [(500, "Nobody but Quillon was there", "a")]
+    found = {r["doc_id"]: r for r in p.find_private_data(make_docs(rows)).collect()}
+    texts = {i: text for i, text, _ in rows}
+    for i in [*range(5), 500]:
+        places = [(m.start(), m.end()) for m in re.finditer("Quillon|QUILLON", texts[i])]
+        assert set(places) <= {(t["start"], t["end"]) for t in found[i]["disclosing"]}
+        assert all(f"term:{start}:{end}" in found[i]["spans"].split(",") for start, end in places)
