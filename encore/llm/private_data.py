@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,12 +35,11 @@ EMAIL_BORDER = re.compile(r"[^A-Za-z0-9._%+@-]")
 #: Words on either side of an entity that count as its context.
 CONTEXT_WORDS = 8
 WORD = re.compile(r"[^\W\d_]{3,}")
-#: Different contexts in which a word must stand beside an entity before it can reveal it.
-LEAST_CONTEXTS = 3
 #: Share of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
-#: Bits of the largest table that tells tasks which hashes may be in a set. More hashes than that cost time alone.
+#: Bits for each hash in a table that tells tasks which hashes may be in a set, and bits of the largest table. They change the speed alone.
+BITS_PER_HASH = 1024
 MOST_BITS = 1 << 28
 #: Values in one bitmap of Spark's bitmap functions.
 BITMAP_BITS = 32768
@@ -92,7 +92,7 @@ def plain_words(text: str, found: list[tuple[int, int, int]]) -> Iterator[re.Mat
 
 
 def contexts(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The words around each entity, with an identifier of the context that its copies share."""
+    """The words around each entity, both as hashes."""
     if not found:
         return []
     result = []
@@ -103,9 +103,7 @@ def contexts(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         before, after = bisect_left(starts, start), bisect_left(starts, end)
         near = words[max(0, before - CONTEXT_WORDS) : before] + words[after : after + CONTEXT_WORDS]
         plain = [word for first, last, word in near if first >= start - reach and last <= end + reach]
-        entity = signed_hash(text[start:end].lower())
-        context = signed_hash(" ".join(plain))
-        result += [{"entity": entity, "context": context, "word": signed_hash(word)} for word in plain]
+        result.append({"entity": signed_hash(text[start:end].lower()), "words": [signed_hash(word) for word in plain]})
     return result
 
 
@@ -115,11 +113,11 @@ def signed_hash(text: str) -> int:
 
 FOUND = pa.struct(
     [*((f"n_{kind}", pa.int64()) for kind in KINDS), ("base_sha256", pa.string()), ("base", pa.string())]
-    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("word", pa.int64())])))]
+    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("words", pa.list_(pa.int64()))])))]
 )
 FOUND_SQL = (
     "struct<n_email: bigint, n_ip: bigint, n_card: bigint, n_phone: bigint, base_sha256: string, base: string, "
-    "contexts: array<struct<entity: bigint, context: bigint, word: bigint>>>"
+    "contexts: array<struct<entity: bigint, words: array<bigint>>>>"
 )
 
 
@@ -138,7 +136,7 @@ def bits_of(hashes: DataFrame) -> bytes:
     """
     (name,) = hashes.columns
     n_bits = BITMAP_BITS
-    wanted = min(MOST_BITS, 16 * hashes.count())
+    wanted = min(MOST_BITS, BITS_PER_HASH * hashes.count())
     while n_bits < wanted:
         n_bits *= 2
     slot = F.pmod(F.col(name), F.lit(n_bits)) + 1
@@ -154,24 +152,51 @@ def may_hold(bits: bytes, hashed: int) -> int:
     return bits[slot >> 3] >> (slot & 7) & 1
 
 
-def revealing_words(seen: DataFrame) -> DataFrame:
+def each_once(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """One row for each different text. Only texts that have copies are shuffled."""
+    repeated = copies.filter("n_rows > 1").select(F.xxhash64("print").alias("hash"))
+    bits = texts.sparkSession.sparkContext.broadcast(bits_of(repeated))
+
+    @F.arrow_udf("boolean")
+    def may_repeat(hashes: pa.Array) -> pa.Array:
+        return pa.array([bool(may_hold(bits.value, hashed)) for hashed in hashes.to_pylist()], pa.bool_())
+
+    marked = texts.withColumn("repeats", may_repeat(F.xxhash64("print")))
+    return marked.filter(~F.col("repeats")).union(marked.filter("repeats").dropDuplicates(["print"])).drop("repeats")
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each batch every word stands outside personal data."""
+    for batch in batches:
+        n_texts: Counter[str] = Counter()
+        for value in batch.column("text"):
+            text = value.as_py()
+            found = spans(text)
+            words = (m.group() for m in plain_words(text, found)) if found else WORD.findall(text)
+            n_texts.update({word.lower() for word in set(words)})
+        yield pa.record_batch([pa.array(map(signed_hash, n_texts), pa.int64()), pa.array(n_texts.values(), pa.int64())], ["word", "n"])
+
+
+def revealing_words(seen: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
     """The words that reveal an entity, each with its highest disclosure.
 
-    `seen` has entity, word and context. Disclosure is the pointwise
-    mutual information of entity and word over all contexts, divided by the
-    information of the entity: 1 where the word stands nowhere else. Copies
-    of a context count once.
+    `seen` has print, entity and the words beside it; `texts` has each of
+    the `n_texts` different texts once. Disclosure is the pointwise mutual
+    information of entity and word over all texts, divided by the
+    information of the entity: 1 where the word stands in no text without
+    the entity beside it, and little for a word that is common anywhere.
     """
-    once = seen.select("entity", "word", "context").distinct()
-    pairs = keep(once.groupBy("entity", "word").agg(F.count("*").alias("together")))
-    entities = seen.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = pairs.groupBy("word").agg(F.sum("together").alias("with_word"))
-    everything = entities.agg(F.sum("with_entity")).first()[0] or 1
-    frequent = pairs.filter(F.col("together") >= LEAST_CONTEXTS)
-    joined = frequent.join(entities, "entity").join(words, "word")
-    shared = F.log(F.col("together") * F.lit(float(everything)) / (F.col("with_entity") * F.col("with_word")))
-    own = F.log(F.lit(float(everything)) / F.col("with_entity"))
-    judged = joined.select("word", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
+    together = seen.select("print", "entity", F.explode("words").alias("word")).distinct()
+    pairs = keep(together.groupBy("entity", "word").agg(F.count("*").alias("together")))
+    with_entity = seen.select("print", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    with_word = texts.select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("with_word"))
+    entities = with_entity.join(pairs.groupBy("entity").agg(F.count("*").alias("n_pairs")), "entity")
+    words = keep(with_word.join(pairs.groupBy("word").agg(F.count("*").alias("n_pairs")), "word"))
+    spread, hot = F.xxhash64("entity", "word"), hot_threshold(pairs.count())
+    counted = attach(attach(pairs, entities, "entity", "with_entity", "n_pairs", spread, hot), words, "word", "with_word", "n_pairs", spread, hot)
+    shared = F.log(F.col("together") * F.lit(float(n_texts)) / (F.col("with_entity") * F.col("with_word")))
+    own = F.log(F.lit(float(n_texts)) / F.col("with_entity"))
+    judged = counted.select("word", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
     return judged.filter(F.col("disclosure") >= GENERALISE_FROM).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -232,9 +257,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("print", F.md5("text"))
     found = texts.select("doc_id", "print", look("text").alias("found"), F.monotonically_increasing_id().alias("row"))
     rows = keep(found.select("doc_id", "print", "row", "found.*"))
-    seen = rows.select(F.explode("contexts").alias("c")).select("c.*")
-    terms = mark_everywhere(texts.select("print", "text"), keep(revealing_words(seen)))
-    copies = rows.groupBy("print").agg(F.count("*").alias("n_rows"))
+    seen = rows.select("print", F.explode("contexts").alias("c")).select("print", "c.*")
+    copies = keep(rows.groupBy("print").agg(F.count("*").alias("n_rows")))
+    texts = texts.select("print", "text")
+    terms = mark_everywhere(texts, keep(revealing_words(seen, each_once(texts, copies), copies.count())))
     spread = F.md5(F.col("row").cast("string"))
     joined = attach(rows.drop("contexts"), terms.join(copies, "print"), "print", "disclosing", "n_rows", spread, hot_threshold(rows.count()))
     disclosing = F.coalesce("disclosing", F.array().cast("array<struct<start: int, end: int, action: string>>"))

@@ -71,3 +71,21 @@ def test_a_revealing_name_is_marked_far_from_its_address(make_docs):
         places = [(m.start(), m.end()) for m in re.finditer("Quillon|QUILLON", texts[i])]
         assert set(places) <= {(t["start"], t["end"]) for t in found[i]["disclosing"]}
         assert all(f"term:{start}:{end}" in found[i]["spans"].split(",") for start, end in places)
+
+
+def test_words_are_judged_by_all_texts(make_docs):
+    """Names and addresses are made up for the test. The word `weather` is common, but beside one address alone; the name stands there once."""
+    rows = [(i, f"weather {c * 4} quillon@mail.example {c * 5}", "a") for i, c in enumerate("abcd")]
+    rows += [(10, "weather Tamsin tamsin@mail.example", "a")] * 3
+    rows += [(100 + i, f"the weather of day {i}", "a") for i in range(200)]
+    found = {r["doc_id"]: [(t["start"], t["end"], t["action"]) for t in r["disclosing"]] for r in p.find_private_data(make_docs(rows)).collect()}
+    assert found[10] == [(8, 14, "remove")]
+    assert not any(start == 0 for i in range(4) for start, _, _ in found[i])
+    assert not any(found[100 + i] for i in range(200))
+
+
+def test_copies_of_a_text_count_once(make_docs):
+    """One text with an address, made up for the test, has many copies, which must not make its ordinary words revealing."""
+    rows = [(i, "lantern at shop@mail.example", "a") for i in range(100)] + [(200 + i, f"a lantern for day {i}", "a") for i in range(40)]
+    rows += [(1000 + i, f"nothing happened on day {i}", "a") for i in range(400)]
+    assert p.find_private_data(make_docs(rows)).filter("size(disclosing) > 0").count() == 0
