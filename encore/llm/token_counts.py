@@ -34,7 +34,9 @@ def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
 def words_are_separate(model: sentencepiece.SentencePieceProcessor) -> bool:
     """Whether no token of the vocabulary reaches over the start of a word, so that words can be counted one by one."""
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces) and [len(model.encode(t)) for t in ("", " ")] == [0, 2]
+    alone = "".join(model.encode("a", out_type=str))
+    # A word on its own must read as it does after a space, and the model must not drop spaces.
+    return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces) and alone == SPACE_MARK + "a" and len(model.encode(" ")) > 0
 
 
 class TokenCounter:

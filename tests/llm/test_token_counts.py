@@ -17,6 +17,11 @@ def test_word_by_word_equals_the_whole(counter, text):
     assert counter.count(text) == len(counter.model.encode(text))
 
 
+def test_known_words_are_looked_up(piece_model):
+    counter = TokenCounter(load_model(piece_model), {"frequent": 1000})
+    assert counter.count("frequent words") == 1000 + len(counter.model.encode("words"))
+
+
 def test_counts_equal_the_library(spark, odd, piece_model):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_model)
     docs = spark.read.parquet(f"{odd}/documents.parquet")
