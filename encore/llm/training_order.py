@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PADDING = 0xFFFF
 #: A worker forgets its encoded words when it holds this many.
 CACHED_WORDS = 500_000
+#: Here white space of any kind may merge over a space.
+SPACE_IN_RUN = re.compile(r" \s")
 ROUNDS = 6
 #: Documents that are numbered together; more where that would take over MOST_PARTITIONS partitions.
 DOCUMENTS_PER_PARTITION = 10_000
@@ -53,11 +56,11 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The token IDs as 16-bit integers.
 
-        A single space always starts a new piece, so words are encoded one
-        by one, each but the first with the space before it. Runs of spaces
-        may merge, so texts with any are encoded whole.
+        A space before anything but white space always starts a new piece,
+        so words are encoded one by one, each but the first with the space
+        before it. Texts with any other space are encoded whole.
         """
-        if "  " in text or text.endswith(" "):
+        if text.endswith(" ") or SPACE_IN_RUN.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
         if len(self.words) > CACHED_WORDS:

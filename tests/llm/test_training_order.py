@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from encore.llm.training_order import PADDING, WordEncoder, permute, read_slots, sequences_in_order, write_shards
@@ -21,6 +21,7 @@ def test_permutation_is_one_to_one(size):
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from(" \n\tab'sé1.,\xa0漢 "), max_size=30))
+@example(text="a \u00a0 \u00a0 b")
 def test_word_by_word_equals_the_whole(encoder, text):
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.encoding.encode_ordinary(text)
 
