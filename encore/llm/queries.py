@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from encore.llm import chunk_dedup, decontamination, hash_tree, mixture, near_copies, private_data, quality, token_counts, toxicity, training_order
+from pyspark.sql import functions as F
+
+from encore.llm import (
+    chat_examples,
+    chunk_dedup,
+    decontamination,
+    fill_in_middle,
+    hash_tree,
+    mixture,
+    near_copies,
+    private_data,
+    quality,
+    token_alignment,
+    token_counts,
+    toxicity,
+    training_order,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +83,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels."""
     return toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the training examples of each conversation hold, read back from them."""
+    return chat_examples.conversation_digests(chat_examples.reply_examples(turns, keep_rest=True))
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common these overlaps are."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as json, open(tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest()
+        aligned = token_alignment.align_tokens(table(spark, data_dir, "documents"), json.read(), model.read(), digest)
+    return aligned.scores().withColumnRenamed("groups", "groups_sha256")
+
+
+def middles_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved behind its suffix, as digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return moved.withColumns({"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}).drop("output")
