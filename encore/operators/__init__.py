@@ -11,6 +11,7 @@ from encore.operators.interactions import (
 from encore.operators.dictionary import build_dictionary, decode, encode
 from encore.operators.catalog import catalog_current, missing_from_catalog, with_names
 from encore.operators.similarity import (
+    added_shared,
     capped_features,
     cosine_pairs,
     degrees,

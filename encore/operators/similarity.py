@@ -186,6 +186,34 @@ def cosine_pairs(
     )
 
 
+def added_shared(
+    new: DataFrame, known: DataFrame, entity: str, feature: str, other: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """By how much the rows of new raise the number of features that two
+    entities share: entity, other, shared, for every ordered pair it changes,
+    self pairs included.
+
+    known holds the earlier rows, at least those of the features in new; no
+    row is in both. Only pairs with a new row are made: the work follows new
+    and the size of its features. Large features are split into blocks as in
+    cosine_pairs.
+    """
+    other = other or f"other_{entity}"
+    rows = new.select(entity, feature, F.lit(True).alias("_new")).unionByName(known.select(entity, feature, F.lit(False).alias("_new")))
+    tagged = _tag_blocks(rows, entity, feature, block_rows)
+    fresh = tagged.where("_new")
+    n = pair_partitions(fresh)
+    keys = [feature, "_bl", "_br"]
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    left = fresh.select(feature, F.col(entity).alias("_a"), F.col("_blk").alias("_bl"), every_block.alias("_br")).repartition(n, *keys)
+    right = tagged.select(feature, F.col(entity).alias("_b"), "_new", every_block.alias("_bl"), F.col("_blk").alias("_br")).repartition(n, *keys)
+    # Two new rows meet in both orders by themselves; a known one is only ever on the right.
+    there = F.struct(F.col("_a").alias(entity), F.col("_b").alias(other))
+    back = F.struct(F.col("_b").alias(entity), F.col("_a").alias(other))
+    pairs = left.join(right, keys).select(F.inline(F.when(F.col("_new"), F.array(there)).otherwise(F.array(there, back))))
+    return pairs.groupBy(entity, other).agg(F.count(F.lit(1)).alias("shared"))
+
+
 def top_neighbors(
     sim: DataFrame,
     entity: str,

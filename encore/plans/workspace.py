@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.encore.workspace"
 #: Raised when a stored table or a stream's progress changes its meaning, so that older copies are not taken up.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

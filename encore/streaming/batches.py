@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COL = "batch_id"
 EVENT_BLOCKS = 16
-KEPT_VERSIONS = 3
 
 
 def with_batch_schema(schema: StructType, extra: Sequence[StructField] = ()) -> StructType:
@@ -79,19 +78,3 @@ def event_block(col: str = "event_id") -> F.Column:
 def blocks_of(df: DataFrame, block_col: str = "event_block") -> list[int]:
     """Distinct event blocks of a micro-batch, EVENT_BLOCKS at most."""
     return [r[0] for r in df.select(block_col).distinct().collect() if r[0] is not None]
-
-
-def write_version(df: DataFrame, root: str, batch_id: int, written: list[str]) -> None:
-    """Write a whole table as the version of a batch.
-
-    ``written`` lists the versions of this run. All but the last few are
-    removed: a replay needs the one before it, readers the newest.
-    """
-    path = f"{root}/v={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    if path not in written:
-        written.append(path)
-    jvm = df.sparkSession.sparkContext._jvm
-    while len(written) > KEPT_VERSIONS:
-        old = jvm.org.apache.hadoop.fs.Path(written.pop(0))
-        old.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)

@@ -18,7 +18,8 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from encore.functions import hour_start, is_usable_id, valid_target
 from encore.sources.schemas import LISTENS_SCHEMA, REQUESTS_SCHEMA
-from encore.streaming.batches import BATCH_COL, blocks_of, event_block, read_batches, with_batch_schema, write_batch, write_version
+from encore.streaming.batches import BATCH_COL, blocks_of, event_block, read_batches, with_batch_schema, write_batch
+from encore.streaming.blocks import BlockTable
 
 
 @dataclass
@@ -27,13 +28,15 @@ class StreamSettings:
 
     Each micro-batch takes new files up to max_files_per_trigger if that is
     given, else up to max_bytes_per_trigger; available_now runs until the
-    current input is consumed and then stops.
+    current input is consumed and then stops. Tables that batches merge into
+    have this many blocks; choose it so that a block fits a task.
     """
 
     root: str
     max_bytes_per_trigger: int = 16_000_000_000
     max_files_per_trigger: int | None = None
     available_now: bool = True
+    blocks: int = 64
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -263,16 +266,27 @@ _UPSERT_SCHEMA = StructType(
 )
 
 
+def _one_row_per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("msno", "song_id").agg(
+        F.max("target").alias("target"),
+        F.sum("plays").alias("plays"),
+        F.min("first_listen").alias("first_listen"),
+        F.max("last_listen").alias("last_listen"),
+    )
+
+
+def _interactions_table(spark: SparkSession, settings: StreamSettings) -> BlockTable:
+    return BlockTable(spark, settings.path("interactions"), _UPSERT_SCHEMA, "msno", _one_row_per_pair, settings.blocks)
+
+
 def interactions_upsert(spark: SparkSession, source: str, settings: StreamSettings) -> StreamingQuery:
     """Merge each batch of listens into the interactions table.
 
     target and the listen-time range are idempotent (max, min, max), so
     they merge directly; plays counts (member, song, event) triples not
-    seen in earlier batches. Each batch writes a new version of the
-    table from the previous one.
+    seen in earlier batches. Only the blocks of the batch's members change.
     """
-    pair_events, versions = settings.path("_pair_events"), settings.path("interactions")
-    written: list[str] = []
+    pair_events, interactions = settings.path("_pair_events"), _interactions_table(spark, settings)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable_id("msno") & is_usable_id("song_id"))
@@ -289,49 +303,14 @@ def interactions_upsert(spark: SparkSession, source: str, settings: StreamSettin
             F.min("event_time").alias("first_listen"),
             F.max("event_time").alias("last_listen"),
         ).join(plays, ["msno", "song_id"], "left")
-        prev = _latest_version(spark, versions, before=batch_id)
-        if prev is not None:
-            old = spark.read.schema(_UPSERT_SCHEMA).parquet(prev)
-            merged = old.alias("o").join(agg.alias("n"), ["msno", "song_id"], "full_outer").select(
-                "msno",
-                "song_id",
-                F.greatest(F.col("o.target"), F.col("n.target")).alias("target"),
-                (F.coalesce(F.col("o.plays"), F.lit(0)) + F.coalesce(F.col("n.plays"), F.lit(0))).alias("plays"),
-                F.least(F.col("o.first_listen"), F.col("n.first_listen")).alias("first_listen"),
-                F.greatest(F.col("o.last_listen"), F.col("n.last_listen")).alias("last_listen"),
-            )
-        else:
-            merged = agg.select("msno", "song_id", "target", F.coalesce(F.col("plays"), F.lit(0)).alias("plays"), "first_listen", "last_listen")
-        write_version(merged, versions, batch_id, written)
+        interactions.merge(batch_id, agg.fillna(0, ["plays"]))
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "interactions_upsert")
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if before is None or v < before:
-                ids.append(v)
-    return f"{root}/v={max(ids)}" if ids else None
-
-
 def current_interactions(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """The latest committed version of the upserted interactions table."""
-    latest = _latest_version(spark, settings.path("interactions"))
-    schema = StructType([f if f.name != "target" else StructField("target", LongType(), True) for f in _UPSERT_SCHEMA.fields])
-    if latest is None:
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.schema(schema).parquet(latest)
-    return df.select(
+    """The interactions as the newest batch left them."""
+    return _interactions_table(spark, settings).read().select(
         "msno", "song_id", F.coalesce(F.col("target"), F.lit(0)).cast("int").alias("target"), "plays", "first_listen", "last_listen"
     )
 
@@ -388,8 +367,10 @@ def streamed_answers(spark: SparkSession, settings: StreamSettings) -> DataFrame
 
 # Song neighbours --------------------------------------------------------------------------
 
-_TRAIN_PAIRS_SCHEMA = with_batch_schema(
-    StructType([StructField("msno", StringType(), True), StructField("song_id", StringType(), True)])
+_TRAIN_PAIRS_SCHEMA = StructType([StructField("msno", StringType(), True), StructField("song_id", StringType(), True)])
+_DEGREES_SCHEMA = StructType([StructField("song_id", StringType(), True), StructField("d", LongType(), True)])
+_SHARED_SCHEMA = StructType(
+    [StructField("song_id", StringType(), True), StructField("other_song_id", StringType(), True), StructField("shared", LongType(), True)]
 )
 NEIGHBOR_SCHEMA = StructType(
     [
@@ -401,43 +382,62 @@ NEIGHBOR_SCHEMA = StructType(
 )
 
 
+def _newest_lists(rows: DataFrame) -> DataFrame:
+    """Of each song's lists, the one that the latest batch ranked."""
+    newest = F.max(BATCH_COL).over(Window.partitionBy("song_id"))
+    return rows.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest")
+
+
+def _neighbor_lists(spark: SparkSession, settings: StreamSettings) -> BlockTable:
+    return BlockTable(spark, settings.path("song_neighbors"), with_batch_schema(NEIGHBOR_SCHEMA), "song_id", _newest_lists, settings.blocks)
+
+
 def song_neighbors(spark: SparkSession, source: str, settings: StreamSettings, k: int = 20) -> StreamingQuery:
     """Keep the song neighbour table current as listens arrive.
 
-    A new training pair (u, s) changes d(s) and shared(s, j) for u's
-    songs j, so it can change the list of s and of every song sharing a
-    member with s. Each batch recomputes exactly those lists from the
-    accumulated training pairs and keeps every other list as it was,
-    writing a new version of the table.
+    The number of members that two songs share, and each song's own, are
+    kept. A batch joins only its new training pairs with the songs of their
+    members and adds the result to the kept counts.
+
+    A list is ranked again if one of its song's counts rose, or if it names
+    a song with new members: that song's similarity fell, and another may
+    take its place. Elsewhere, similarities that changed only fell below a
+    list that they were not in.
     """
-    from encore.operators import cosine_pairs, top_neighbors, train_sample
+    from encore.operators import added_shared, degrees, top_neighbors, train_sample
+    from encore.functions import quantized_cosine
+
+    def table(name: str, schema: StructType, key: str, combine) -> BlockTable:
+        return BlockTable(spark, settings.path(name), schema, key, combine, settings.blocks)
 
-    pairs_path, versions = settings.path("_train_pairs"), settings.path("song_neighbors")
-    written: list[str] = []
+    pairs = table("_train_pairs", _TRAIN_PAIRS_SCHEMA, "msno", lambda rows: rows)
+    held = table("_listeners", _DEGREES_SCHEMA, "song_id", lambda rows: rows.groupBy("song_id").agg(F.sum("d").alias("d")))
+    counts = table("_shared", _SHARED_SCHEMA, "song_id", lambda rows: rows.groupBy("song_id", "other_song_id").agg(F.sum("shared").alias("shared")))
+    lists = _neighbor_lists(spark, settings)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable_id("msno") & is_usable_id("song_id"))
-        new_train = train_sample(usable.select("msno", "song_id").distinct())
-        known = read_batches(spark, pairs_path, _TRAIN_PAIRS_SCHEMA, before=batch_id).select("msno", "song_id")
-        fresh = new_train.join(known, ["msno", "song_id"], "left_anti")
-        write_batch(fresh, pairs_path, batch_id)
-        train = read_batches(spark, pairs_path, _TRAIN_PAIRS_SCHEMA, before=batch_id + 1).select("msno", "song_id")
-        changed = read_batches(spark, pairs_path, _TRAIN_PAIRS_SCHEMA, where=F.col(BATCH_COL) == F.lit(batch_id)).select("song_id").distinct()
-        members = train.join(changed, "song_id", "left_semi").select("msno").distinct()
-        affected = train.join(members, "msno", "left_semi").select("song_id").unionByName(changed).distinct()
-        sim = cosine_pairs(train, "song_id", "msno", "other_song_id", left_entities=affected)
-        lists = top_neighbors(sim, "song_id", "other_song_id", k)
-        prev = _latest_version(spark, versions, before=batch_id)
-        if prev is not None:
-            kept = spark.read.schema(NEIGHBOR_SCHEMA).parquet(prev).join(affected, "song_id", "left_anti")
-            lists = kept.unionByName(lists)
-        write_version(lists, versions, batch_id, written)
+        sampled = train_sample(usable.select("msno", "song_id").distinct()).persist()
+        known = pairs.read(batch_id, sampled).persist()
+        fresh = sampled.join(known, ["msno", "song_id"], "left_anti").persist()
+        added = added_shared(fresh, known, "song_id", "msno").persist()
+        pairs.merge(batch_id, fresh)
+        held.merge(batch_id, degrees(fresh, "song_id"))
+        counts.merge(batch_id, added)
+        changed = fresh.select(F.col("song_id").alias("neighbor_song_id")).distinct()
+        naming = lists.read(batch_id).join(changed, "neighbor_song_id", "left_semi").select("song_id")
+        again = added.select("song_id").unionByName(naming).distinct().persist()
+        listeners = held.read(batch_id + 1).persist()
+        others = listeners.select(F.col("song_id").alias("other_song_id"), F.col("d").alias("_do"))
+        counted = counts.read(batch_id + 1, again).join(listeners, "song_id").join(others, "other_song_id")
+        sim = counted.select("song_id", "other_song_id", quantized_cosine("shared", "d", "_do").alias("q"))
+        lists.merge(batch_id, top_neighbors(sim, "song_id", "other_song_id", k).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")))
+        for done in (sampled, known, fresh, added, again, listeners):
+            done.unpersist()
 
     return _start(read_stream(spark, source, LISTENS_SCHEMA, settings), process, settings, "song_neighbors")
 
 
 def current_song_neighbors(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    latest = _latest_version(spark, settings.path("song_neighbors"))
-    if latest is None:
-        return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-    return spark.read.schema(NEIGHBOR_SCHEMA).parquet(latest)
+    """The neighbour lists as the newest batch left them."""
+    return _neighbor_lists(spark, settings).read().select(*NEIGHBOR_SCHEMA.fieldNames())

@@ -59,7 +59,7 @@ def test_streams_survive_a_restart(spark, feed, sf001):
         "neighbors": lambda s: song_neighbors(spark, src, s),
     }
     settings = {}
-    first = {name: StreamSettings(os.path.join(root, name), max_files_per_trigger=1) for name in starts}
+    first = {name: StreamSettings(os.path.join(root, name), max_files_per_trigger=1, blocks=4) for name in starts}
     for name, start in starts.items():
         run_to_end(start(first[name]))
     _release(src, later)
@@ -94,7 +94,7 @@ def test_hourly_counts_do_not_depend_on_batching(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "listens.parquet"))
     for i in range(0, table.num_rows, 4000):
         pq.write_table(table.slice(i, 4000), os.path.join(src, f"p{i:06d}.parquet"))
-    many = StreamSettings(os.path.join(root, "many"), max_files_per_trigger=1)
+    many = StreamSettings(os.path.join(root, "many"), max_files_per_trigger=1, blocks=4)
     run_to_end(song_plays_hourly(spark, src, many))
     assert _rows(hourly_song_plays(spark, many)) == whole
 
@@ -124,9 +124,10 @@ def test_a_replayed_batch_changes_nothing(spark, sf001):
         "ingest": (ingest_listens, ingested_listens, "ingest_listens"),
         "upsert": (interactions_upsert, current_interactions, "interactions_upsert"),
         "hourly": (song_plays_hourly, hourly_song_plays, "song_plays_hourly"),
+        "neighbors": (song_neighbors, current_song_neighbors, "song_neighbors"),
     }
     for name, (start, result, ckpt) in jobs.items():
-        s = StreamSettings(os.path.join(root, name), max_files_per_trigger=1)
+        s = StreamSettings(os.path.join(root, name), max_files_per_trigger=1, blocks=4)
         run_to_end(start(spark, src, s))
         before = _rows(result(spark, s))
         commits = os.path.join(s.path(f"_checkpoints/{ckpt}"), "commits")
@@ -153,15 +154,13 @@ def test_files_out_of_order_and_random_ids_give_the_batch_result(spark, sf001, t
         path = src / f"p{start:06d}.parquet"
         pq.write_table(table.slice(start, 5000), path)
         os.utime(path, (1_000_000_000 + age, 1_000_000_000 + age))
-    one, many = StreamSettings(str(tmp_path / "one")), StreamSettings(str(tmp_path / "many"), max_files_per_trigger=1)
+    one, many = StreamSettings(str(tmp_path / "one")), StreamSettings(str(tmp_path / "many"), max_files_per_trigger=1, blocks=4)
     run_to_end(song_plays_hourly(spark, str(tmp_path / "whole"), one))
     run_to_end(song_plays_hourly(spark, str(src), many))
     assert _rows(hourly_song_plays(spark, many)) == _rows(hourly_song_plays(spark, one))
-    many = StreamSettings(str(tmp_path / "more"), max_files_per_trigger=1)
+    many = StreamSettings(str(tmp_path / "more"), max_files_per_trigger=1, blocks=4)
     run_to_end(ingest_listens(spark, str(src), many))
     usable = listens.where("msno is not null and msno <> '' and song_id is not null and song_id <> ''")
     assert _rows(ingested_listens(spark, many)) == _rows(dedupe_listens(usable))
     blocks = [name for name in os.listdir(many.path("_seen_events")) if name.startswith("event_block=")]
     assert len(blocks) <= 16
-    run_to_end(interactions_upsert(spark, str(src), many))
-    assert len([v for v in os.listdir(many.path("interactions")) if v.startswith("v=")]) <= 3
