@@ -32,7 +32,17 @@ from encore.operators.recommend import (
     top_n,
     user_based_candidates,
 )
-from encore.operators.evaluate import compare_models, draw_users, ground_truth, list_quality, precision_all_members, precision_by_draw
+from encore.operators.evaluate import (
+    bootstrap_intervals,
+    compare_models,
+    draw_users,
+    ground_truth,
+    list_quality,
+    list_reach,
+    precision_all_members,
+    precision_by_draw,
+    precision_by_member,
+)
 from encore.operators.quality import dedupe_listens, validate_listens
 from encore.operators.profile import approx_song_listeners, degree_quantiles, interaction_profile, song_popularity
 from encore.operators.serving import (
@@ -43,5 +53,8 @@ from encore.operators.serving import (
     rank_candidates,
     request_histories,
 )
+from encore.operators.sessions import next_items, transitions
+from encore.operators.song_weights import song_weights, weighted_lists
+from encore.operators.variety import varied_lists
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -28,6 +28,7 @@ from encore.operators import (
     item_based_candidates,
     listen_interactions,
     neighbor_table,
+    song_weights,
     top_n,
     train_sample,
     user_based_candidates,
@@ -43,6 +44,7 @@ from encore.sources import (
     LISTS_SCHEMA,
     NEIGHBOR_SCHEMAS,
     PAIRS_SCHEMA,
+    SONG_WEIGHTS_SCHEMA,
     TRAIN_SCHEMA,
     WEIGHTED_SCHEMA,
     read_listens,
@@ -196,6 +198,11 @@ class Pipeline:
         name, source = ("song_neighbors_full_log", self.interactions) if full_log else ("song_neighbors", None)
         return self._stage(name, lambda: self.compute_song_neighbors(source), NEIGHBOR_SCHEMAS["song_id"])
 
+    def stored_song_weights(self, full_log: bool = False) -> DataFrame:
+        """How strongly each song's stored neighbours predict it."""
+        name, source = ("song_weights_full_log", lambda: self.interactions) if full_log else ("song_weights", self.stored_train)
+        return self._stage(name, lambda: song_weights(source(), self.stored_song_neighbors(full_log)), SONG_WEIGHTS_SCHEMA)
+
     def stored_weighted_sample(self) -> DataFrame:
         return self._stage("weighted_sample", lambda: implicit_weights(self.train, *self.stored_dictionaries()), WEIGHTED_SCHEMA)
 

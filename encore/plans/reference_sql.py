@@ -506,3 +506,23 @@ ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY slot) A
 SELECT r.request_id, r.msno, r.song_id, cat.name, CAST(r.listeners AS DOUBLE) AS score, CAST(r.rank AS INTEGER) AS rank
 FROM ranked r JOIN catalog cat ON cat.song_id = r.song_id
 WHERE r.rank <= r.m"""
+
+NEXT_SONGS_SQL = """
+WITH plays AS (
+  SELECT msno, song_id, event_id, event_time FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY arrival_time) AS _c FROM listens
+  )
+  WHERE _c = 1 AND msno IS NOT NULL AND msno <> '' AND song_id IS NOT NULL AND song_id <> '' AND event_time IS NOT NULL
+),
+ordered AS (
+  SELECT song_id AS next_song_id, event_time, LAG(song_id) OVER w AS song_id, LAG(event_time) OVER w AS last_time
+  FROM plays WINDOW w AS (PARTITION BY msno ORDER BY event_time, event_id)
+),
+counted AS (
+  SELECT song_id, next_song_id, CAST(COUNT(*) AS BIGINT) AS transitions FROM ordered
+  WHERE song_id <> next_song_id AND event_time <= last_time + INTERVAL 30 MINUTES
+  GROUP BY song_id, next_song_id
+)
+SELECT * FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY transitions DESC, next_song_id) AS INTEGER) AS rank FROM counted
+) WHERE rank <= 20"""

@@ -3,6 +3,7 @@
 from encore.sources.schemas import (
     LISTENS_SCHEMA,
     SONGS_SCHEMA,
+    SONG_WEIGHTS_SCHEMA,
     MEMBERS_SCHEMA,
     REQUESTS_SCHEMA,
     INTERACTIONS_SCHEMA,
@@ -32,6 +33,7 @@ from encore.sources.tables import (
 __all__ = [
     "LISTENS_SCHEMA",
     "SONGS_SCHEMA",
+    "SONG_WEIGHTS_SCHEMA",
     "MEMBERS_SCHEMA",
     "REQUESTS_SCHEMA",
     "INTERACTIONS_SCHEMA",

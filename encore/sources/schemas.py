@@ -116,6 +116,12 @@ NEIGHBOR_SCHEMAS = {
     ),
 }
 
+SONG_WEIGHTS_SCHEMA = _schema(
+    ("song_id", StringType()),
+    ("neighbor_song_id", StringType()),
+    ("weight", DoubleType()),
+)
+
 PAIRS_SCHEMA = _schema(
     ("msno", StringType()),
     ("song_id", StringType()),
