@@ -4,19 +4,23 @@ A passage with k edits still shares most of its q-grams with the original,
 and all of them lie on neighbouring diagonals: document position minus
 passage position changes by one per edit at most. So shared q-grams are
 counted in overlapping bands of diagonals. Where a band holds as many as k
-edits must leave, a banded alignment decides.
+edits must leave, a banded alignment decides. Passages shorter than a q-gram
+must occur as they are written, between word borders.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.shared import bound_text_batches, text_or_empty
+from encore.llm.shared import bound_text_batches, keep, text_or_empty
 
 #: Length of the compared character sequences, in bytes of normalised text; they fit one 64-bit number.
 Q = 8
@@ -28,6 +32,8 @@ EDIT_SHARE = 0.08
 BLOCK_BYTES = 8_000_000
 #: Bytes of text handled at once.
 SLICE = 4_000_000
+#: Shared q-grams listed at once. A text and a passage that repeat the same few have very many.
+LISTED = 4_000_000
 FILTER_BITS = 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +70,7 @@ class Index:
     window_of: np.ndarray
     offset_of: np.ndarray
     filter: np.ndarray
+    short: ahocorasick.Automaton
 
     @property
     def lengths(self) -> np.ndarray:
@@ -76,10 +83,13 @@ class Index:
 
 
 def build_index(passages: list[tuple[int, str]]) -> Index:
-    """Index passages (item, text); those of fewer than Q normalised bytes have nothing to be found by."""
+    """Index passages (item, text): by q-grams, or whole where they have fewer than Q normalised bytes."""
     items, windows = [], []
+    short: dict[str, list[int]] = {}
     for item, text in passages:
         plain, _ = normalise(np.frombuffer(text.encode("utf-8", "surrogatepass") + b" ", np.uint8))
+        if 0 < len(plain) < Q:
+            short.setdefault(text.strip().lower(), []).append(item)
         last = max(0, len(plain) - WINDOW)
         for start in sorted({*range(0, last, WINDOW // 2), last}):
             if len(plain) >= Q:
@@ -92,7 +102,18 @@ def build_index(passages: list[tuple[int, str]]) -> Index:
     distinct, starts = np.unique(every[order], return_index=True)
     present = np.zeros(1 << FILTER_BITS, bool)
     present[(distinct * MIX) >> np.uint64(64 - FILTER_BITS)] = True
-    return Index(items, windows, distinct, np.append(starts, len(every)), of[order], at[order], present)
+    whole = ahocorasick.Automaton()
+    for text, of_items in short.items():
+        whole.add_word(text, (len(text), of_items))
+    whole.make_automaton()
+    return Index(items, windows, distinct, np.append(starts, len(every)), of[order], at[order], present, whole)
+
+
+def short_passages(text: str, short: ahocorasick.Automaton) -> set[int]:
+    """The items whose short passage stands in `text` with no letter or digit running on at its ends."""
+    text = text.lower()
+    runs_on = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return {item for last, (length, items) in short.iter(text) if not runs_on(last + 1 - length) and not runs_on(last + 1) for item in items}
 
 
 def banded_distances(text: np.ndarray, starts: np.ndarray, windows: list[np.ndarray], width: int) -> np.ndarray:
@@ -124,6 +145,8 @@ def banded_distances(text: np.ndarray, starts: np.ndarray, windows: list[np.ndar
 def find(texts: list[bytes], index: Index) -> list[dict[int, int]]:
     """For each text the benchmark items that occur in it, with the fewest edits of any window."""
     found: list[dict[int, int]] = [{} for _ in texts]
+    if len(index.short):
+        found = [dict.fromkeys(short_passages(text.decode("utf-8", "replace"), index.short), 0) for text in texts]
     if not index.windows:
         return found
     plain, kept = normalise(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
@@ -137,23 +160,32 @@ def find(texts: list[bytes], index: Index) -> list[dict[int, int]]:
     owner = np.searchsorted(text_ends, positions, side="right")
     whole = positions + Q <= text_ends[owner]
     at, positions, owner = at[whole], positions[whole], owner[whole]
-    times = index.starts[at + 1] - index.starts[at]
-    entry = np.repeat(index.starts[at] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    window = index.window_of[entry]
-    diagonal = np.repeat(positions, times) - index.offset_of[entry]
     budgets, lengths = index.budgets, index.lengths
-    width = np.maximum(1, budgets)[window]
-    band = (diagonal + WINDOW) // width
     reach = len(plain) + 2 * WINDOW + 2
-    keys = (np.repeat(owner, times) * len(index.windows) + window) * reach
-    bands, counts = np.unique(np.concatenate([keys + band, keys + band + 1]), return_counts=True)
+    times = index.starts[at + 1] - index.starts[at]
+    until = np.cumsum(times)
+    bands, counts = np.zeros((2, 0), np.int64)
+    for part in np.split(np.arange(len(at)), np.searchsorted(until, np.arange(LISTED, until[-1] if len(until) else 0, LISTED))):
+        n = times[part]
+        entry = np.repeat(index.starts[at[part]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        window = index.window_of[entry]
+        diagonal = np.repeat(positions[part], n) - index.offset_of[entry]
+        band = (diagonal + WINDOW) // np.maximum(1, budgets)[window]
+        keys = (np.repeat(owner[part], n) * len(index.windows) + window) * reach + band
+        more, times_more = np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
+        bands, place = np.unique(np.concatenate([bands, more]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, times_more]), len(bands)).astype(np.int64)
     pair, band = bands // reach, bands % reach
     owner, window = pair // len(index.windows), pair % len(index.windows)
     enough = counts >= lengths[window] - Q + 1 - Q * budgets[window]
     owner, window, band = owner[enough], window[enough], band[enough]
     widest = int(budgets.max()) + 1
     for i in range(0, len(owner), 4096):
-        part = slice(i, i + 4096)
+        part = np.arange(i, min(i + 4096, len(owner)))
+        # A passage found without any edit needs no further look.
+        part = part[[found[text].get(index.items[w]) != 0 for text, w in zip(owner[part].tolist(), window[part].tolist())]]
+        if not len(part):
+            continue
         of, places = window[part], band[part] * np.maximum(1, budgets[window[part]]) - WINDOW
         edits = banded_distances(plain, places, [index.windows[w] for w in of], 2 * widest)
         for text, w, n in zip(owner[part].tolist(), of.tolist(), edits.tolist()):
@@ -163,55 +195,70 @@ def find(texts: list[bytes], index: Index) -> list[dict[int, int]]:
     return found
 
 
-def blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """The benchmark's distinct passages in blocks of bounded size."""
+def blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's distinct passages in blocks of bounded size; the passages of an item stay together."""
     rows = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = 1 + size // BLOCK_BYTES
-    return [sorted(map(tuple, rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).collect())) for i in range(n)]
+    n = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    return [rows.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == i) for i in range(n)]
+
 
+def matcher(passages: DataFrame) -> tuple[Column, Broadcast]:
+    """The items of one block that a text contains, as an array of (item_id, edits), and the index behind it."""
+    shared = passages.sparkSession.sparkContext.broadcast(build_index(sorted(map(tuple, passages.collect()))))
 
-def leaks(benchmark: DataFrame) -> Column:
-    """The benchmark items that a text contains: an array of (item_id, edits)."""
-    spark = benchmark.sparkSession
+    @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
+    def match(texts: pa.Array) -> pa.Array:
+        found: list[dict[int, int]] = []
+        held, size = [], 0
+        for text in texts.cast(pa.binary()).to_pylist():
+            held.append(text)
+            size += len(text)
+            if size > SLICE:
+                found += find(held, shared.value)
+                held, size = [], 0
+        found += find(held, shared.value) if held else []
+        rows = [[{"item_id": item, "edits": n} for item, n in sorted(items.items())] for items in found]
+        return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
 
-    def matcher(passages: list[tuple[int, str]]) -> Column:
-        shared = spark.sparkContext.broadcast(build_index(passages))
+    bound_text_batches(passages.sparkSession)
+    return match(text_or_empty()), shared
 
-        @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
-        def match(texts: pa.Array) -> pa.Array:
-            found: list[dict[int, int]] = []
-            held, size = [], 0
-            for text in texts.cast(pa.binary()).to_pylist():
-                held.append(text)
-                size += len(text)
-                if size > SLICE:
-                    found += find(held, shared.value)
-                    held, size = [], 0
-            found += find(held, shared.value) if held else []
-            rows = [[{"item_id": item, "edits": n} for item, n in sorted(items.items())] for items in found]
-            return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
 
-        return match(text_or_empty())
+def leaks(docs: DataFrame, benchmark: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` of each document beside the items of every block that it contains.
 
-    bound_text_batches(spark)
-    return F.concat(*[matcher(block) for block in blocks(benchmark)])
+    Of several blocks, each is matched and its index dropped before the next
+    one is collected, so no worker ever holds more than one.
+    """
+    parts = []
+    for passages in (every := blocks(benchmark)):
+        match, shared = matcher(passages)
+        part = docs.select(*columns, match.alias("found")).filter(F.size("found") > 0)
+        if len(every) > 1:
+            part = keep(part)
+            shared.unpersist()
+        parts.append(part)
+    return reduce(DataFrame.union, parts)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark passage found in a document.
 
     Case, spaces and punctuation are ignored, and up to 8 characters in 100
-    may differ. Returns one row per document and item: doc_id, item_id and
-    edits, the fewest found. Null and empty texts contain nothing; null
-    passages and those of fewer than 8 letters are passed over. Repeated rows
-    are reported each, a null doc_id stays null, and an empty table on either
-    side gives no rows. Other columns are ignored.
+    may differ; passages of fewer than 8 letters must stand there as they
+    are, but for case. Returns one row per document and item: doc_id, item_id
+    and edits, the fewest found. Null and empty texts contain nothing; null
+    passages and those without a letter or digit are passed over. Repeated
+    rows are reported each, a null doc_id stays null, and an empty table on
+    either side gives no rows. Other columns are ignored.
     """
-    found = docs.select("doc_id", leaks(benchmark).alias("found"))
-    return found.select("doc_id", F.inline("found"))
+    return leaks(docs, benchmark, "doc_id").select("doc_id", F.inline("found"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, all columns as they are."""
-    return docs.filter(F.size(leaks(benchmark)) == 0)
+    if len(every := blocks(benchmark)) == 1:
+        return docs.filter(F.size(matcher(every[0])[0]) == 0)
+    text = F.md5(text_or_empty())
+    gone = leaks(docs, benchmark, text.alias("_text")).select("_text").distinct()
+    return docs.join(gone, text == F.col("_text"), "left_anti")

@@ -155,6 +155,11 @@ def same_rows(x: DataFrame, y: DataFrame) -> bool:
     return x.agg(*digest).first() == y.agg(*digest).first()
 
 
+def text_hash() -> Column:
+    """Tells the texts of rows with the same ID apart."""
+    return F.xxhash64(text_or_empty())
+
+
 def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Group documents that a chain of fingerprints at most `radius` bits apart connects.
 
@@ -165,28 +170,36 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
     in one group. A null doc_id stays null and never names a group that has
     another ID. An empty table gives no rows; other columns are ignored.
     """
+    return grouped_rows(docs, shingle, radius).drop("text_hash")
+
+
+def grouped_rows(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """The result of `near_copies` with the hash of each row's text."""
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(text.as_py(), shingle) for text in texts], np.uint64).view(np.int64))
 
     bound_text_batches(docs.sparkSession)
-    rows = keep(docs.select("doc_id", simhash(text_or_empty()).alias("print")))
+    rows = keep(docs.select("doc_id", text_hash().alias("text_hash"), simhash(text_or_empty()).alias("print")))
     prints = keep(rows.groupBy("print").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n")))
     roots = components(fingerprint_links(prints.select("print"), prints.count(), radius))
     rooted = prints.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
     named = keep(rooted.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("n_prints")))
     grouped = attach(rooted.select("print", "root", "n"), named, "root", "component_id", "n_prints", F.xxhash64("print"), hot_threshold(prints.count()))
     found = attach(rows, keep(grouped), "print", "component_id", "n", F.xxhash64("doc_id", "print"), hot_threshold(rows.count()))
-    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest ID of each group of near copies, all columns as they are.
 
-    Rows that repeat its ID stay with it. Rows without an ID cannot be told
-    apart afterwards and stay too.
+    A row goes only if its own text is a copy: of rows that share an ID,
+    others stay. Rows with both the same ID and a text of the same hash stay
+    or go together. A row without an ID goes if its group has another with
+    one, else it stays.
     """
-    groups = near_copies(docs, shingle, radius)
-    gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    groups = grouped_rows(docs, shingle, radius)
+    gone = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone"), "text_hash").distinct()
+    copy = F.col("doc_id").eqNullSafe(F.col("_gone")) & (text_hash() == F.col("_text_hash"))
+    return docs.join(gone.withColumnRenamed("text_hash", "_text_hash"), copy, "left_anti")

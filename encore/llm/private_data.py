@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -25,12 +26,13 @@ from encore.llm.shared import attach, bound_text_batches, hot_threshold, keep, t
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address is a name of these characters, "@" and a domain.
+EMAIL_NAME = string.ascii_letters + string.digits + "._%+-"
+EMAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+#: Starts at the first of several digits only, so that a long number is read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Characters that an e-mail address cannot reach over.
-EMAIL_BORDER = re.compile(r"[^A-Za-z0-9._%+@-]")
 
 #: Words on either side of an entity that count as its context.
 CONTEXT_WORDS = 8
@@ -38,6 +40,8 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 #: Share of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
+#: Different texts in which a word must stand beside an entity to count as evidence; one is enough for a word that the entity itself contains.
+LEAST_TEXTS = 2
 #: Bits for each hash in a table that tells tasks which hashes may be in a set, and bits of the largest table. They change the speed alone.
 BITS_PER_HASH = 1024
 MOST_BITS = 1 << 28
@@ -54,22 +58,22 @@ def only_digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
-def emails(text: str) -> Iterator[re.Match]:
-    """All e-mail addresses, looked for only around the character that each must have."""
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all e-mail addresses, each "@" looked at once."""
     done, at = 0, text.find("@")
     while at >= 0:
-        start = at
-        while start > done and not EMAIL_BORDER.match(text, start - 1):
-            start -= 1
-        border = EMAIL_BORDER.search(text, at)
-        done = border.start() if border else len(text)
-        yield from EMAIL.finditer(text, start, done)
+        before = text[done:at]
+        name = len(before) - len(before.rstrip(EMAIL_NAME))
+        domain = EMAIL_DOMAIN.match(text, at + 1) if name else None
+        if domain:
+            yield at - name, domain.end()
+        done = domain.end() if domain else at + 1
         at = text.find("@", done)
 
 
 def spans(text: str) -> list[tuple[int, int, int]]:
     """Personal data in `text` as (number of the kind, start, end)."""
-    found = [(0, *m.span()) for m in emails(text)]
+    found = [(0, *span) for span in emails(text)]
     found += [(1, *m.span()) for m in IP.finditer(text) if all(int(part[-4:]) <= 255 and len(part.lstrip("0")) <= 3 for part in m.group().split("."))]
     for m in CARD.finditer(text):
         digits = only_digits(m.group()) if m.end() - m.start() >= 13 else ""
@@ -103,7 +107,8 @@ def contexts(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         before, after = bisect_left(starts, start), bisect_left(starts, end)
         near = words[max(0, before - CONTEXT_WORDS) : before] + words[after : after + CONTEXT_WORDS]
         plain = [word for first, last, word in near if first >= start - reach and last <= end + reach]
-        result.append({"entity": signed_hash(text[start:end].lower()), "words": [signed_hash(word) for word in plain]})
+        entity = text[start:end].lower()
+        result.append({"entity": signed_hash(entity), "words": [{"word": signed_hash(word), "named": word in entity} for word in plain]})
     return result
 
 
@@ -113,11 +118,11 @@ def signed_hash(text: str) -> int:
 
 FOUND = pa.struct(
     [*((f"n_{kind}", pa.int64()) for kind in KINDS), ("base_sha256", pa.string()), ("base", pa.string())]
-    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("words", pa.list_(pa.int64()))])))]
+    + [("contexts", pa.list_(pa.struct([("entity", pa.int64()), ("words", pa.list_(pa.struct([("word", pa.int64()), ("named", pa.bool_())])))])))]
 )
 FOUND_SQL = (
     "struct<n_email: bigint, n_ip: bigint, n_card: bigint, n_phone: bigint, base_sha256: string, base: string, "
-    "contexts: array<struct<entity: bigint, words: array<bigint>>>>"
+    "contexts: array<struct<entity: bigint, words: array<struct<word: bigint, named: boolean>>>>>"
 )
 
 
@@ -185,9 +190,13 @@ def revealing_words(seen: DataFrame, texts: DataFrame, n_texts: int) -> DataFram
     information of entity and word over all texts, divided by the
     information of the entity: 1 where the word stands in no text without
     the entity beside it, and little for a word that is common anywhere.
+    A word that stands beside an entity once may do so by chance, so that
+    doesn't count unless the entity contains it, as many addresses contain
+    a name.
     """
-    together = seen.select("print", "entity", F.explode("words").alias("word")).distinct()
-    pairs = keep(together.groupBy("entity", "word").agg(F.count("*").alias("together")))
+    together = seen.select("print", "entity", F.inline("words")).groupBy("print", "entity", "word").agg(F.max("named").alias("named"))
+    counted_pairs = together.groupBy("entity", "word").agg(F.count("*").alias("together"), F.max("named").alias("named"))
+    pairs = keep(counted_pairs.filter(F.col("named") | (F.col("together") >= LEAST_TEXTS)).drop("named"))
     with_entity = seen.select("print", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     with_word = texts.select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("with_word"))
     entities = with_entity.join(pairs.groupBy("entity").agg(F.count("*").alias("n_pairs")), "entity")

@@ -37,6 +37,7 @@ ROUNDS = 6
 #: Documents that are numbered together; more where that would take over MOST_PARTITIONS partitions.
 DOCUMENTS_PER_PARTITION = 10_000
 MOST_PARTITIONS = 20_000
+LAYOUT = "length int, per_shard bigint"
 
 
 class WordEncoder:
@@ -137,7 +138,8 @@ def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: in
     columns are ignored.
 
     A shard has `per_shard` slots, or more where the corpus would need over
-    `most_shards` shards. The order depends on `key` and the documents alone,
+    `most_shards` shards. The column slot carries the number used, and the
+    length, in its metadata. The order depends on `key` and the documents alone,
     so another cluster or another split into files gives the same shards.
     """
     encoded = keep(in_fixed_order(encode_documents(docs, ranks, length), docs.count()))
@@ -175,7 +177,8 @@ def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: in
     made = encoded.mapInArrow(cut, f"doc_id {id_type}, part int, n_tokens int, slot bigint, tokens binary")
     shard = F.floor(F.col("slot") / per_shard).cast("int")
     dealt = made.withColumn("shard", shard).repartitionById(max(1, -(-total // per_shard)), F.col("shard"))
-    return dealt.sortWithinPartitions("slot").select("shard", "slot", "doc_id", "part", "n_tokens", "tokens")
+    slot = F.col("slot").alias("slot", metadata={"per_shard": per_shard, "length": length})
+    return dealt.sortWithinPartitions("slot").select("shard", slot, "doc_id", "part", "n_tokens", "tokens")
 
 
 def write_shards(sequences: DataFrame, folder: str) -> None:
@@ -183,17 +186,25 @@ def write_shards(sequences: DataFrame, folder: str) -> None:
 
     The files go through Spark's text writer, which commits whole tasks
     only and reaches every file system that Spark does. File names are in
-    the order of the shards.
+    the order of the shards. A table beside them holds the sequences'
+    length and the slots of a shard, which `read_slots` goes by.
     """
-    sequences.select(F.col("tokens").cast("string").alias("value")).write.text(folder, compression="none")
+    layout = sequences.schema["slot"].metadata
+    sequences.select(F.col("tokens").cast("string").alias("value")).write.text(f"{folder}/shards", compression="none")
+    sequences.sparkSession.createDataFrame([(layout["length"], layout["per_shard"])], LAYOUT).coalesce(1).write.parquet(f"{folder}/layout")
 
 
-def read_slots(spark: SparkSession, folder: str, length: int, per_shard: int, first: int, last: int) -> DataFrame:
-    """The sequences of slots `first` to `last`, each shard read from the needed record on: slot and tokens."""
+def read_slots(spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
+    """The sequences of slots `first` to `last`, from the shards that hold them: slot and tokens.
+
+    A shard's file is handed to one task, so it must stay below 2 GB.
+    """
+    length, per_shard = spark.read.schema(LAYOUT).parquet(f"{folder}/layout").first()
     stride = 2 * length + 1
     shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("bigint")
-    files = spark.read.format("binaryFile").load(folder).withColumn("start", shard * per_shard)
+    files = spark.read.format("binaryFile").load(f"{folder}/shards").withColumn("start", shard * per_shard)
     wanted = files.filter((F.col("start") <= last) & (F.col("start") + per_shard > first) & (F.col("length") > 0))
     slots = F.sequence(F.greatest("start", F.lit(first)), F.least(F.col("start") + (F.col("length") / stride).cast("bigint") - 1, F.lit(last)))
-    cut = F.transform(slots, lambda slot: F.struct(slot.alias("slot"), F.substring("content", ((slot - F.col("start")) * stride + 1).cast("int"), F.lit(2 * length)).alias("tokens")))
-    return wanted.select(F.inline(cut))
+    held = wanted.withColumn("slots", slots).filter(F.col("start") + F.col("length") / stride > first)
+    cut = F.transform("slots", lambda slot: F.struct(slot.alias("slot"), F.substring("content", ((slot - F.col("start")) * stride + 1).cast("int"), F.lit(2 * length)).alias("tokens")))
+    return held.select(F.inline(cut))

@@ -13,9 +13,10 @@ def texts(spark, folder):
     return [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
 
 
-@pytest.mark.parametrize("hashed", [True, False])
-def test_exact_copies_equal_grouping_by_text(spark, odd, monkeypatch, hashed):
-    monkeypatch.setattr(chunk_dedup, "identifiers_are_unique", lambda docs: hashed)
+@pytest.mark.parametrize("identifier", [lambda chunk: F.xxhash64(chunk), lambda chunk: F.xxhash64(chunk) % 3000])
+def test_exact_copies_equal_grouping_by_text(spark, odd, monkeypatch, identifier):
+    """Also where hundreds of chunks share their identifiers."""
+    monkeypatch.setattr(chunk_dedup, "identifier", identifier)
     groups = {}
     for doc_id, text in texts(spark, odd):
         groups.setdefault(text or "", []).append(doc_id)
@@ -33,11 +34,15 @@ def test_chunks_join_to_the_text_and_settle_after_a_change(spark):
     assert len(set(first) - set(second)) < 0.3 * len(first)
 
 
-def test_shared_identifiers_are_noticed(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id bigint, text string")
-    assert chunk_dedup.identifiers_are_unique(docs)
-    monkeypatch.setattr(chunk_dedup.F, "xxhash64", lambda *columns: F.lit(1).cast("bigint"))
-    assert not chunk_dedup.identifiers_are_unique(docs)
+def test_only_colliding_chunks_are_numbered(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "two")], "doc_id bigint, text string")
+    assert chunk_dedup.shared_identifiers(docs) == {}
+    monkeypatch.setattr(chunk_dedup, "identifier", lambda chunk: F.ascii(chunk).cast("bigint"))
+    shared = chunk_dedup.shared_identifiers(docs)
+    assert shared == {ord("t"): ["three", "two"]}
+    recipes = docs.select("text", chunk_dedup.recipe(F.col("text"), shared).alias("r")).collect()
+    assert {r["text"]: (r["r"]["ids"], r["r"]["numbers"]) for r in recipes} == {"one": ([ord("o")], []), "two": ([ord("t")], [1]), "three": ([ord("t")], [0])}
+    assert {(r["doc_id"], r["keep_id"]) for r in chunk_dedup.exact_copies(docs).collect()} == {(1, 1), (2, 4), (3, 3), (4, 4)}
 
 
 def plain_fingerprint(text):
@@ -88,4 +93,10 @@ def test_links_of_a_crowded_word_and_long_chains(spark, monkeypatch, split_above
 
 def test_one_document_of_each_group_stays(make_docs):
     docs = make_docs([(3, "a b c d", "x"), (1, "a b c d", "y"), (2, "p q r s t", "x"), (None, "a b c d", "x")])
-    assert sorted((r["doc_id"] or 0) for r in near_copies.one_of_each_group(docs).collect()) == [0, 1, 2]
+    assert sorted((r["doc_id"] or 0) for r in near_copies.one_of_each_group(docs).collect()) == [1, 2]
+
+
+def test_texts_that_share_an_id_are_told_apart(make_docs):
+    rows = [(1, "a b c d", "x"), (5, "a b c d", "x"), (5, "p q r s t", "x"), (None, "u v w x", "x"), (None, "a b c d", "x")]
+    kept = near_copies.one_of_each_group(make_docs(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "u v w x"), (1, "a b c d"), (5, "p q r s t")]

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +90,20 @@ def test_copies_of_a_text_count_once(make_docs):
     rows = [(i, "lantern at shop@mail.example", "a") for i in range(100)] + [(200 + i, f"a lantern for day {i}", "a") for i in range(40)]
     rows += [(1000 + i, f"nothing happened on day {i}", "a") for i in range(400)]
     assert p.find_private_data(make_docs(rows)).filter("size(disclosing) > 0").count() == 0
+
+
+def test_long_runs_take_linear_time():
+    """Each of these took hours where every position was a new start."""
+    n = 1_000_000
+    started = time.monotonic()
+    for text in ("7" * n, "a" * n + "@", "a" * n + "@b", "@" * n, "a@" * n, "1." * n, "+1" + "(" * n, "+1" * n, "1 " * n, "a.b-" * n + "@" + "c-" * n):
+        p.spans(text)
+    assert time.monotonic() - started < 60
+
+
+def test_one_chance_meeting_is_no_evidence(make_docs):
+    """Addresses are made up for the test. Rare words stand beside them once; only the name is part of its address."""
+    rows = [(i, f"{c * 5} Orla{c} orla{c}@mail.example {c * 7}", "a") for i, c in enumerate("bcdefgh")]
+    rows += [(100 + i, f"nothing happened on day {i}", "a") for i in range(100)]
+    found = {r["doc_id"]: [(t["start"], t["end"]) for t in r["disclosing"]] for r in p.find_private_data(make_docs(rows)).collect()}
+    assert all(found[i] == [(6, 11)] for i in range(7))

@@ -40,12 +40,14 @@ def test_documents_come_back_whole(make_docs, odd_rows, encoder, vocabulary):
         assert encoder.encoding.decode(ids) == (text or "")
 
 
-def test_shards_read_from_any_slot(spark, make_docs, odd_rows, vocabulary, tmp_path):
-    sequences = sequences_in_order(make_docs(odd_rows), vocabulary, length=64, per_shard=100).persist()
+@pytest.mark.parametrize("most_shards", [50_000, 3])
+def test_shards_read_from_any_slot(spark, make_docs, odd_rows, vocabulary, tmp_path, most_shards):
+    sequences = sequences_in_order(make_docs(odd_rows), vocabulary, length=64, per_shard=100, most_shards=most_shards).persist()
     expected = {r["slot"]: bytes(r["tokens"]) for r in sequences.collect()}
     write_shards(sequences, str(tmp_path / "shards"))
-    read = read_slots(spark, str(tmp_path / "shards"), 64, 100, 150, 420).collect()
+    read = read_slots(spark, str(tmp_path / "shards"), 150, 420).collect()
     assert {r["slot"]: bytes(r["tokens"]) for r in read} == {slot: expected[slot] for slot in range(150, 421)}
+    assert read_slots(spark, str(tmp_path / "shards"), len(expected), len(expected) + 5).count() == 0
 
 
 def test_order_does_not_depend_on_how_the_input_is_split(make_docs, odd_rows, vocabulary, monkeypatch):
