@@ -1,15 +1,17 @@
 """Link documents whose SimHash fingerprints differ in a few bits only.
 
-Fingerprints within three bits agree in at least one of their four 16-bit
-words. So those that share a word are compared, all with all, in tiles of
-consecutive fingerprints: exclusive-or, then a count of the bits. Within a
-word they are ordered by their own number of set bits, and a pair of tiles
-whose numbers lie further apart than the radius is passed over unseen.
+Cut into six parts, fingerprints within three bits agree in at least three of
+them. So those that agree in any three parts, some 32 bits, are compared, all
+with all, in tiles of consecutive fingerprints: exclusive-or, then a count of
+the bits. Within a group they are ordered by their own number of set bits, and
+a pair of tiles whose numbers lie further apart than the radius is passed over
+unseen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +87,31 @@ def compare_tiles(group: np.ndarray, prints: np.ndarray, radius: int) -> tuple[n
     return reduce_links(np.concatenate([none, *found_a]), np.concatenate([none, *found_b]))
 
 
+def shared_bits(radius: int) -> list[int]:
+    """Masks of which fingerprints within `radius` bits agree in one at least.
+
+    Of twice as many parts as bits may differ, half stay equal.
+    """
+    parts = max(1, 2 * radius)
+    borders = [64 * i // parts for i in range(parts + 1)]
+    bits = [(1 << end) - (1 << start) for start, end in zip(borders, borders[1:])]
+    masks = [sum(chosen) for chosen in combinations(bits, max(1, radius))]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
 def fingerprint_links(prints: DataFrame, n_prints: int, radius: int) -> DataFrame:
     """Links (a, b) that join all fingerprints within `radius` bits of each other; `prints` has distinct values of `print`.
 
-    A shared word that very many fingerprints have is split: they are dealt
-    into cells by their number of set bits, and each cell meets those within
-    the radius.
+    A shared word (the bits of some parts) that very many fingerprints have
+    is split: they are dealt into cells by their number of set bits, and each
+    cell meets those within the radius.
     """
-    words = radius + 1
-    width = 64 // words
-    word = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.expr(f"shiftrightunsigned(print, {i * width}) & {(1 << width) - 1}L").alias("value")) for i in range(words)]))
+    masks = shared_bits(radius)
+    word = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.col("print").bitwiseAND(F.lit(mask)).alias("value")) for i, mask in enumerate(masks)]))
     entries = prints.select("print", word.alias("word"))
-    # At most a million words can exceed this, and at three bits no more than 4 * 65,536 words exist.
-    hot_above = max(SPLIT_ABOVE, 4 * n_prints >> width, words * n_prints // 1_000_000)
+    words = len(masks)
+    # At most a million words can exceed this.
+    hot_above = max(SPLIT_ABOVE, words * n_prints // 1_000_000)
     hot = entries.groupBy("word").count().filter(F.col("count") > hot_above)
     parts = F.ceil(F.col("count") / (8 * SPLIT_ABOVE)).cast("int")
     marked = entries.join(F.broadcast(hot.select(F.col("word").alias("hot_word"), parts.alias("parts"))), F.col("word") == F.col("hot_word"), "left")

@@ -23,9 +23,9 @@ from encore.llm.shared import bound_text_batches, fold, labelled_texts, text_or_
 
 BUCKETS = 1 << 17
 DIMENSIONS = 16
-#: Labelled texts used for fitting, and the longest of them in characters: a bound on the driver's memory.
+#: Labelled texts used for fitting, and all their characters together: a bound on the driver's memory.
 TRAINING_TEXTS = 5000
-LONGEST_TRAINING_TEXT = 20_000
+TRAINING_CHARACTERS = 60_000_000
 EPOCHS = 4
 RATE = 1.0
 #: A worker forgets its words when it holds this many.
@@ -123,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", fo
     score is 0.5. Other columns are ignored.
     """
     spark = docs.sparkSession
-    samples = labelled_texts(docs, labels, label, folds, held_out, TRAINING_TEXTS, LONGEST_TRAINING_TEXT)
+    samples = labelled_texts(docs, labels, label, folds, held_out, TRAINING_TEXTS, TRAINING_CHARACTERS)
     shared = spark.sparkContext.broadcast(fit(samples))
 
     @F.arrow_udf("double")

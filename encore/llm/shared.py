@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.plans.workspace import checkpoint_dir
@@ -57,13 +57,14 @@ def hot_threshold(n_rows: int) -> int:
     return max(2000, n_rows // 1000)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, limit: int, longest: int) -> list[tuple[str, int]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, limit: int, characters: int) -> list[tuple[str, int]]:
     """A bounded sample of labelled texts for fitting a classifier on the driver, in a stable order.
 
-    Takes up to `limit` labelled documents outside the held-out fold, in
-    hash order of their IDs, and passes over texts of more than `longest`
-    characters, so that the driver's memory has a bound. Null and repeated
-    labels are left out or counted once.
+    Takes up to `limit` labelled texts outside the held-out fold, in hash
+    order of their IDs, and of these the shortest ones that have no more
+    than `characters` together. So a text of any usual length can be among
+    them, and the driver's memory has a bound. Null labels are left out;
+    repeated labels and repeated rows count once.
     """
     usable = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_out))
     drawn = (
@@ -72,6 +73,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
         .orderBy(F.xxhash64("_labelled"), "_labelled")
         .limit(limit)
     )
-    found = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled"))
-    rows = found.filter(F.length("text") <= longest).select("doc_id", "text", "_label").limit(2 * limit).collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled")).filter("text is not null")
+    sized = found.select("doc_id", F.xxhash64("text").alias("_hash"), F.length("text").alias("_n")).distinct()
+    # At most `limit` rows reach the window.
+    shortest = sized.orderBy(F.xxhash64("doc_id"), "doc_id", "_hash").limit(limit)
+    total = F.sum("_n").over(Window.orderBy("_n", "doc_id", "_hash"))
+    chosen = F.broadcast(shortest.withColumn("_total", total).filter(F.col("_total") <= characters).select(F.col("doc_id").alias("_id"), "_hash"))
+    texts = found.join(chosen, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    rows = texts.select("doc_id", "text", "_label").distinct().collect()
     return [(r["text"], r["_label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]

@@ -1,8 +1,8 @@
 """Score toxic language by clauses, with a weighted finite-state grammar.
 
-Small transducers each know one thing: what negation takes back, what is
-only reported speech, and how an insult or threat grows when it has a
-target. Composed, they read a clause once and give its weight. The words
+Small transducers each know one thing: who announces which act against whom,
+whom an insult means, what negation takes back and what is only reported
+speech. Composed, they read a clause once and give its weight. The words
 that count as insults or threats, and their weights, are learned from
 labelled texts beside a short list of common ones.
 """
@@ -13,6 +13,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,19 @@ THREATS = ("kill", "hurt", "destroy", "stab", "strangle", "murder")
 TARGETS = ("you", "your", "you're", "yourself", "he", "she", "they", "them", "these", "those")
 NEGATIONS = ("not", "never", "no", "isn't", "aren't", "don't", "won't", "wasn't")
 REPORTS = ("said", "says", "wrote", "called", "quoted", "quote", "reported")
+SPEAKERS = ("i", "we", "i'm", "we're")
+INTENTS = ("will", "shall", "gonna", "going", "must", "i'll", "we'll")
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
+INSULT, THREAT, TARGET, NEGATION, REPORT, SPEAKER, INTENT, OTHER = "insult", "threat", "target", "negation", "report", "speaker", "intent", "other"
 #: An insult or threat that a transducer has weakened.
 DENIED, QUOTED = "denied", "quoted"
-KINDS = (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, DENIED, QUOTED)
+#: A target behind an insult or threat; it counts as much as a share of that.
+HIT = "hit"
+KINDS = (INSULT, THREAT, TARGET, NEGATION, REPORT, SPEAKER, INTENT, OTHER, DENIED, QUOTED, HIT)
 
+#: Labelled texts used for fitting, and all their characters together: a bound on the driver's memory.
 TRAINING_TEXTS = 10_000
-LONGEST_TRAINING_TEXT = 20_000
+TRAINING_CHARACTERS = 60_000_000
 #: A learned word needs this many texts, and this share of toxic ones among them.
 LEAST_TEXTS = 8
 LEAST_SHARE = 0.8
@@ -46,6 +52,35 @@ CACHED_WORDS = 500_000
 Transducer = dict[tuple, tuple[object, str, float]]
 
 
+def threats() -> Transducer:
+    """Tells a threat (speaker, intent, act, target) from other uses of its verb.
+
+    An announced act counts twice, and again with a target up to two words
+    behind it. Without a speaker's intent, a target adds half.
+    """
+    next_state = {"announced 2": "announced 1", "act 2": "act 1", "intent 2": "intent 1"}
+    rules: Transducer = {}
+    for state in ("start", "speaker", "intent 2", "intent 1", "announced 2", "announced 1", "act 2", "act 1"):
+        for kind in KINDS:
+            rules[state, kind] = (next_state.get(state, "start"), kind, 1.0)
+        rules[state, SPEAKER] = ("speaker", SPEAKER, 1.0)
+        rules[state, THREAT] = ("announced 2", THREAT, 2.0) if state.startswith("intent") else ("act 2", THREAT, 1.0)
+        if state.startswith(("announced", "act")):
+            rules[state, TARGET] = ("start", HIT, 1.0 if state.startswith("announced") else 0.5)
+    rules["speaker", INTENT] = ("intent 2", INTENT, 1.0)
+    return rules
+
+
+def insults() -> Transducer:
+    """Strengthens an insult whose target follows within two words, as in "what an idiot you are"."""
+    rules: Transducer = {(left, kind): (max(0, left - 1), kind, 1.0) for left in range(3) for kind in KINDS}
+    for left in range(3):
+        rules[left, INSULT] = (2, INSULT, 1.0)
+        if left:
+            rules[left, TARGET] = (0, HIT, 0.5)
+    return rules
+
+
 def negation() -> Transducer:
     """Weakens an insult or threat up to three words behind a negation."""
     rules: Transducer = {}
@@ -69,11 +104,10 @@ def reported_speech() -> Transducer:
 
 
 def targets() -> Transducer:
-    """Strengthens an insult or threat behind the person it is aimed at."""
+    """Strengthens an insult behind the person it is aimed at; before a threat's verb, that person is the one who acts."""
     rules: Transducer = {(state, kind): (state, kind, 1.0) for state in (0, 1) for kind in KINDS}
     rules[0, TARGET] = (1, TARGET, 1.0)
     rules[1, INSULT] = (1, INSULT, 1.5)
-    rules[1, THREAT] = (1, THREAT, 2.0)
     return rules
 
 
@@ -88,16 +122,17 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 def grammar() -> Transducer:
-    return compose(compose(negation(), reported_speech()), targets())
+    return reduce(compose, (threats(), insults(), negation(), reported_speech(), targets()))
 
 
 class ClauseScorer:
     """Adds up the weights of all clauses of a text."""
 
     def __init__(self, weights: dict[str, float]):
-        self.weights, self.rules, self.start = weights, grammar(), ((0, 0), 0)
+        self.weights, self.rules, self.start = weights, grammar(), (((("start", 0), 0), 0), 0)
         self.kinds = dict.fromkeys(INSULTS, INSULT) | dict.fromkeys(THREATS, THREAT)
         self.kinds |= dict.fromkeys(TARGETS, TARGET) | dict.fromkeys(NEGATIONS, NEGATION) | dict.fromkeys(REPORTS, REPORT)
+        self.kinds |= dict.fromkeys(SPEAKERS, SPEAKER) | dict.fromkeys(INTENTS, INTENT)
         self.words: dict[str, tuple[str, float]] = {}
         self.harmless: set[str] = set()
 
@@ -105,7 +140,7 @@ class ClauseScorer:
         """The kind and weight of a word as it stands in a text."""
         plain = word.lower().strip(PUNCTUATION)
         kind = self.kinds.get(plain, OTHER)
-        if kind in (TARGET, NEGATION, REPORT):
+        if kind not in (INSULT, THREAT, OTHER):
             return kind, 0.0
         weight = max((self.weights.get(feature, 0.0) for feature in features(plain)), default=0.0)
         if weight == 0.0 and kind != OTHER:
@@ -113,11 +148,17 @@ class ClauseScorer:
         return (INSULT if kind == OTHER and weight else kind), weight
 
     def clause(self, words: list[str]) -> float:
-        state, total = self.start, 0.0
+        state, total, last = self.start, 0.0, 0.0
         for word in words:
+            if word.lower().startswith(("i'll", "we'll")):
+                state = self.rules[state, SPEAKER][0]
             kind, weight = self.read(word)
-            state, _, factor = self.rules[state, kind]
-            total += weight * factor
+            state, written, factor = self.rules[state, kind]
+            if weight:
+                last = weight * factor
+                total += last
+            elif written == HIT:
+                total += last * factor
         return total
 
     def evidence(self, text: str) -> float:
@@ -196,7 +237,7 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> Column:
     """Learn from the labels of `docs` outside the held-out fold; returns the column that scores a text from 0 to 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn(labelled_texts(docs, labels, "toxic", folds, held_out, TRAINING_TEXTS, LONGEST_TRAINING_TEXT)))
+    shared = docs.sparkSession.sparkContext.broadcast(learn(labelled_texts(docs, labels, "toxic", folds, held_out, TRAINING_TEXTS, TRAINING_CHARACTERS)))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import quality, toxicity
+from encore.llm.shared import labelled_texts
 
 
 def held_out_accuracy(scored, labels, label):
@@ -51,9 +52,11 @@ def test_clauses_decide_not_words_alone():
 
 
 def test_composed_grammar_equals_its_parts_in_sequence():
-    whole, parts = toxicity.grammar(), (toxicity.negation(), toxicity.reported_speech(), toxicity.targets())
+    whole = toxicity.grammar()
+    parts = (toxicity.threats(), toxicity.insults(), toxicity.negation(), toxicity.reported_speech(), toxicity.targets())
     kinds = [toxicity.TARGET, toxicity.NEGATION, toxicity.INSULT, toxicity.REPORT, toxicity.THREAT, toxicity.OTHER, toxicity.INSULT]
-    state, states = ((0, 0), 0), [0, 0, 0]
+    kinds += [toxicity.SPEAKER, toxicity.INTENT, toxicity.THREAT, toxicity.TARGET]
+    state, states = (((("start", 0), 0), 0), 0), ["start", 0, 0, 0, 0]
     for kind in kinds:
         state, _, weight = whole[state, kind]
         product = 1.0
@@ -61,3 +64,22 @@ def test_composed_grammar_equals_its_parts_in_sequence():
             states[i], kind, factor = part[states[i], kind]
             product *= factor
         assert weight == pytest.approx(product)
+
+
+def test_a_threat_needs_speaker_intent_and_target():
+    """The sentences are made up for the test."""
+    score = toxicity.ClauseScorer({}).evidence
+    threats = [score(text) for text in ("I will kill you.", "We are here and I'll really hurt them", "we shall destroy you")]
+    others = [score(text) for text in ("Will you kill the lights", "Kill the process.", "You will hurt your back", "I will kill the process")]
+    assert min(threats) > 1.9 * max(others)
+    assert score("I will not kill you.") < min(threats)
+    assert score("What an idiot you are") > score("What an idiot it is") > 0
+
+
+def test_training_texts_are_bounded_together(spark, make_docs, make_labels):
+    rows = [(i, "x" * (100 * i), "a") for i in range(1, 9)]
+    labels = make_labels([(i, 1, 0) for i in range(1, 9)] * 2)
+    sample = lambda limit, characters: [len(text) for text, _ in labelled_texts(make_docs(rows * 3), labels, "quality", 4, -1, limit, characters)]
+    assert sample(100, 10_000) == [100 * i for i in range(1, 9)]
+    assert sample(100, 1000) == [100, 200, 300, 400]
+    assert len(sample(3, 10_000)) == 3
