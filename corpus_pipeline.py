@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.llm import decontamination, mixture, near_copies, toxicity, training_order
 from encore.llm.queries import table, tokenizer_file
@@ -37,9 +38,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token-ID sequences of the documents in training order."""
+    """Write the documents as token-ID shards in training order, beside the checkpoints.
+
+    Returns where each sequence lies: folder, shard, slot, doc_id, part and
+    n_tokens. `training_order.read_slots` reads the folder from any slot.
+    """
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks:
-        return training_order.sequences_in_order(docs, ranks.read())
+        sequences = training_order.sequences_in_order(docs, ranks.read())
+    folder = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
+    training_order.write_shards(sequences, folder)
+    return sequences.select(F.lit(folder).alias("folder"), "shard", "slot", "doc_id", "part", "n_tokens")
 
 
 STAGES = [
