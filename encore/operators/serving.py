@@ -89,14 +89,16 @@ def popular_fallback(cold: DataFrame, interactions: DataFrame, catalog: DataFram
     cold has request_id, msno (possibly null) and m > 0. Songs rank by
     listeners descending, then song ID ascending; score is the listener
     count. Only the K most-heard songs are ranked, K being the largest
-    m plus that member's play history, since at most h of a member's
+    m plus that member's play history (or all songs, if fewer), since at most h of a member's
     first m + h songs can be songs it has heard. Each request is then
     expanded into its m + h rank slots and joined to the ranking on the
     slot, so no request is paired with every song.
     """
     heard = interactions.select("msno", "song_id")
     sizes = heard.join(cold.select("msno").distinct(), "msno", "left_semi").groupBy("msno").agg(F.count(F.lit(1)).alias("_h"))
-    need = cold.join(sizes, "msno", "left").select("request_id", "msno", "m", (F.col("m") + F.coalesce(F.col("_h"), F.lit(0))).alias("_k"))
+    n_songs = heard.select("song_id").distinct().count()
+    reach = F.least(F.col("m") + F.coalesce(F.col("_h"), F.lit(0)), F.lit(n_songs))
+    need = cold.join(sizes, "msno", "left").select("request_id", "msno", "m", reach.alias("_k"))
     k = int(need.agg(F.max("_k")).first()[0] or 0)
     popular = interactions.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"))
     order = [F.col("listeners").desc(), F.col("song_id").asc()]

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from encore.operators import bootstrap_intervals, item_based_candidates, list_reach, song_weights, transitions
+from encore.operators.serving import popular_fallback
 from encore.operators.similarity import neighbor_table
 from encore.operators.song_weights import non_negative_weights
 from encore.operators.variety import pick_varied
@@ -208,3 +209,11 @@ def test_new_members_are_served_from_their_vectors(spark, sf001, trained):
     assert rows and all(r["score"] == pytest.approx(vectors[r["msno"]] @ vectors[r["song_id"]], rel=1e-5) for r in rows)
     trained_members = {r["msno"] for r in trained.stored_train().select("msno").distinct().collect()}
     assert not trained_members & {r["msno"] for r in rows}
+
+
+def test_a_request_for_more_songs_than_exist_gets_all(spark):
+    heard = spark.createDataFrame([("u", "a"), ("v", "a"), ("v", "b"), ("v", "c")], "msno string, song_id string")
+    cold = spark.createDataFrame([(1, "u", 2**31 - 1), (2, None, 2)], "request_id bigint, msno string, m int")
+    catalog = spark.createDataFrame([(s, s.upper()) for s in "abc"], "song_id string, name string")
+    rows = popular_fallback(cold, heard, catalog).collect()
+    assert sorted((r["request_id"], r["rank"], r["song_id"]) for r in rows) == [(1, 1, "b"), (1, 2, "c"), (2, 1, "a"), (2, 2, "b")]
