@@ -26,6 +26,7 @@ from encore.sources.tables import (
     read_interactions,
     read_catalog,
     read_table,
+    read_csv_columns,
     write_table,
     table_exists,
 )
@@ -54,6 +55,7 @@ __all__ = [
     "read_interactions",
     "read_catalog",
     "read_table",
+    "read_csv_columns",
     "write_table",
     "table_exists",
 ]

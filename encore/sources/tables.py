@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from encore.functions import is_usable_id
 from encore.sources.schemas import (
@@ -80,6 +80,20 @@ def read_table(
     return df
 
 
+def read_csv_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of schema from CSV files with a header, found by name.
+
+    Their order doesn't matter and further columns are passed over; files in
+    one folder share their header.
+    """
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    if missing := set(schema.fieldNames()).difference(header):
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    known = {field.name: field for field in schema.fields}
+    whole = StructType([known.get(name, StructField(name, StringType(), True)) for name in header])
+    return read_table(spark, path, whole, "csv", schema.fieldNames())
+
+
 def write_table(
     df: DataFrame,
     path: str,
