@@ -56,5 +56,6 @@ from encore.operators.serving import (
 from encore.operators.sessions import next_items, transitions
 from encore.operators.song_weights import song_weights, weighted_lists
 from encore.operators.variety import varied_lists
+from encore.operators.walks import recommend_by_walks
 
 __all__ = [name for name in dir() if not name.startswith("_")]

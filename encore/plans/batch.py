@@ -521,7 +521,7 @@ def als_precision_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _time_split(spark: SparkSession, data_dir: str, split_at: datetime) -> tuple[Pipeline, DataFrame, DataFrame, DataFrame]:
+def time_split(spark: SparkSession, data_dir: str, split_at: datetime) -> tuple[Pipeline, DataFrame, DataFrame, DataFrame]:
     """The stages of the log before split_at, its pairs, the pairs first
     heard later, and the members who have both."""
     past = Pipeline(spark, data_dir, until=split_at)
@@ -536,7 +536,7 @@ def evaluate_time_split(spark: SparkSession, data_dir: str, split_at: datetime =
     """How well lists built on the listens before split_at (UTC) foresee the
     songs that members first play later: both neighbourhood models and, as
     a baseline, the most widely heard songs."""
-    past, pairs, future, members = _time_split(spark, data_dir, split_at)
+    past, pairs, future, members = time_split(spark, data_dir, split_at)
     lists = {
         "user_cf": top_n(user_based_candidates(pairs, past.stored_user_neighbors(full_log=True), members), LIST_LENGTH),
         "song_cf": top_n(item_based_candidates(pairs, past.stored_song_neighbors(full_log=True), members), LIST_LENGTH),
@@ -560,7 +560,7 @@ def tune_als(
 
     Ties go to the fewest factors, then the smallest reg_param and alpha.
     """
-    past, pairs, future, members = _time_split(spark, data_dir, split_at)
+    past, pairs, future, members = time_split(spark, data_dir, split_at)
     users, songs = past.stored_dictionaries()
     weighted = past.stored_weighted_log()
     blocks = als_ops.blocks_for(weighted.count())
