@@ -64,8 +64,13 @@ class TokenCounter:
 
 
 def frequent_words(docs: DataFrame, model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
-    """Token counts of the words that are most common in a bounded sample of texts of at most 20,000 characters."""
-    sample = docs.select("text").filter(F.length("text") <= 20_000).limit(SAMPLED_DOCUMENTS).collect()
+    """Token counts of the words that are most common in a bounded sample of texts of at most 20,000 characters.
+
+    The texts are drawn by hash from the whole table, so that one sorted by
+    source or language doesn't fill the sample with the words of a single one.
+    """
+    drawn = docs.filter(F.length("text") <= 20_000).orderBy(F.xxhash64("doc_id", "text"))
+    sample = drawn.select("text").limit(SAMPLED_DOCUMENTS).collect()
     seen = Counter(word for row in sample for word in row["text"].split(" "))
     words = [word for word, n in seen.most_common(FREQUENT_WORDS) if n > 1]
     return dict(zip(words, map(len, model.encode(words, num_threads=1))))

@@ -3,7 +3,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from encore.llm.token_counts import TokenCounter, count_tokens, load_model
+from encore.llm.token_counts import TokenCounter, count_tokens, frequent_words, load_model
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +31,10 @@ def test_counts_equal_the_library(spark, odd, piece_model):
         n = len(model.encode(text))
         expected[row["doc_id"]] = (len(text.encode()), n, n > 4096)
     assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"], r["over_limit"]) for r in count_tokens(docs, piece_model).collect()} == expected
+
+
+def test_frequent_words_come_from_the_whole_table(spark, piece_model):
+    # Made-up texts, sorted so that the first source alone would fill the sample.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id < 1500, 'early words', 'later terms') AS text")
+    words = frequent_words(docs.coalesce(1), load_model(piece_model))
+    assert set(words) == {"early", "words", "later", "terms"}
