@@ -54,3 +54,21 @@ def test_served_lists_honour_length(spark, sf001):
         assert out.select("request_id", "song_id").distinct().count() == out.count()
     als = batch.train_then_serve_als(spark, sf001)
     assert als.where(F.col("rank") > 20).count() > 0  # lengths above 20 are honoured
+
+
+def _most_rows(plan) -> int:
+    """The most rows that any step of an executed plan has made."""
+    name = plan.getClass().getSimpleName()
+    below = [plan.executedPlan()] if name == "AdaptiveSparkPlanExec" else [plan.plan()] if name.endswith("QueryStageExec") else []
+    below += [plan.children().apply(i) for i in range(plan.children().size())]
+    made = plan.metrics().get("numOutputRows")
+    return max([made.get().value() if made.isDefined() else 0, *map(_most_rows, below)])
+
+
+def test_approx_song_lists_never_list_the_listeners_of_a_hit_for_every_song(spark):
+    # 400 members hold the same song and two more, which two members share.
+    rows = [(f"m{i}", song) for i in range(400) for song in ("hit", f"a{i // 2}", f"b{i // 2}")]
+    df = spark.createDataFrame(rows, "msno string, song_id string")
+    lists = approx_neighbor_table(df, "song_id", "msno", 20)
+    assert set(lists.collect()) == set(neighbor_table(df, "song_id", "msno", 20).collect())
+    assert _most_rows(lists._jdf.queryExecution().executedPlan()) < 10 * len(rows)
