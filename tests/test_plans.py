@@ -65,3 +65,8 @@ def test_rows_of_a_frequent_song_are_split(spark, tiny_skew_limits, job):
     out = job(rows)
     assert len(out.collect()) == 200_000
     assert "skew=true" in _plan(out)
+
+
+def test_pairs_are_counted_where_they_are_made(spark, sf0001):
+    plan = _plan(batch.user_similarity(spark, sf0001))
+    assert "Exchange" not in plan[: plan.rindex("Generate explode")]
