@@ -202,6 +202,15 @@ def test_search_equals_all_products(spark, per_block, monkeypatch):
     assert found == expected
 
 
+def test_search_holds_one_copy_of_a_block_at_a_time(spark):
+    # A block packed into each row would be in memory once for every row that Python receives together.
+    held = spark.range(50).select(F.col("id").alias("item"), F.array(F.col("id").cast("float")).alias("vector"))
+    asked = spark.range(10).select(F.col("id").alias("query"), F.array(F.lit(1.0)).alias("vector"), F.lit(2).alias("m"))
+    best = top_products(asked, held, 10)
+    assert "collect_list" not in best._jdf.queryExecution().toString()
+    assert {(r["item"], r["rank"]) for r in best.collect()} == {(49, 1), (48, 2)}
+
+
 def test_new_members_are_served_from_their_vectors(spark, sf001, trained):
     rows = discovery.serve_new_members_als(spark, sf001).collect()
     members, factors = trained.stored_new_members()
