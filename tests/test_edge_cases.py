@@ -170,3 +170,18 @@ def test_hot_song_is_split_into_block_cells(spark):
     assert pair_partitions(tagged, rows_per_task=10_000) >= 1000**2 // 20_000
     exact = sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=64).collect())
     assert exact == sorted(cosine_pairs(df, "msno", "song_id", "o", block_rows=10**6, partitions=8).collect())
+
+
+def test_holders_of_a_hit_go_to_few_partitions(spark, monkeypatch):
+    from encore.operators import similarity
+
+    monkeypatch.setattr(similarity, "MOST_WHOLE_LISTS", 4)
+    monkeypatch.setattr(similarity, "LIST_BYTES", 0)
+    rows = [(u, 0) for u in range(2000)] + [(u, 1 + u % 40) for u in range(0, 2000, 3)]
+    df = spark.createDataFrame(rows, "u int, s int")
+    met, build = [], similarity._met_lists
+    monkeypatch.setattr(similarity, "_met_lists", lambda *args: met.append(build(*args)) or met[-1])
+    spread = sorted(similarity.cosine_pairs(df, "u", "s", "o", partitions=64).where("u < 50").collect())
+    sent = met[0].selectExpr("sum(size(_as) + size(_bs))").first()[0]
+    assert sent < 64 * 2000 / 2, "not every partition receives all holders"
+    assert spread == sorted(similarity.cosine_pairs(df, "u", "s", "o", partitions=4).where("u < 50").collect())
