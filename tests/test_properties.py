@@ -13,10 +13,13 @@ from encore.operators import (
     cosine_pairs,
     decode,
     encode,
+    item_based_candidates,
     l2_normalize,
     recommend_item_based,
     recommend_user_based,
     top_neighbors,
+    top_n,
+    user_based_candidates,
 )
 from tests import brute
 
@@ -160,3 +163,20 @@ def test_dictionary_equals_string_indexer(spark, sf001):
         labels = StringIndexer(inputCol=col, outputCol="_i").fit(inter).labels
         ours = [r[col] for r in build_dictionary(inter, col).orderBy("idx").collect()]
         assert ours == list(labels)
+
+
+def test_candidates_stay_in_their_members_partition(spark):
+    """Candidates outnumber all rows they come from, so nothing is shuffled once lists are taken apart."""
+    train = _df(spark, {("a", "x"), ("a", "y"), ("b", "x"), ("b", "z")})
+    users = spark.createDataFrame([("a", "b", 0.5)], "msno string, neighbor_msno string, similarity double")
+    songs = spark.createDataFrame([("x", "z", 0.5)], "song_id string, neighbor_song_id string, similarity double")
+    for candidates in (user_based_candidates(train, users), item_based_candidates(train, songs)):
+        lists = top_n(candidates, 3)
+        above, generate, _ = lists._jdf.queryExecution().executedPlan().toString().partition("Generate")
+        assert generate and "Exchange" not in above
+        assert [tuple(r) for r in lists.collect()] == [("a", "z", 0.5, 1)]
+
+
+def test_songs_outside_the_training_rows_can_be_recommended(spark):
+    songs = spark.createDataFrame([("x", "new", 0.5), ("unheard", "x", 0.5)], "song_id string, neighbor_song_id string, similarity double")
+    assert [tuple(r) for r in recommend_item_based(_df(spark, {("a", "x")}), songs).collect()] == [("a", "new", 0.5, 1)]
