@@ -78,3 +78,10 @@ def test_approximate_member_lists_find_most_neighbours(spark, sf001):
     approx = batch.approx_user_neighbors(spark, sf001).groupBy("msno", "similarity").agg(F.count("*").alias("found"))
     both = exact.join(approx, ["msno", "similarity"], "left").agg(F.sum(F.least("n", F.coalesce("found", F.lit(0)))), F.sum("n")).first()
     assert both[0] >= 0.9 * both[1]
+
+
+def test_explanations_need_no_user_based_lists(spark, sf0001, monkeypatch):
+    asked, stage = [], Pipeline._stage
+    monkeypatch.setattr(Pipeline, "_stage", lambda self, name, *rest: asked.append(name) or stage(self, name, *rest))
+    assert batch.explain_song_cf(spark, sf0001).count()
+    assert "song_cf_lists" in asked and not {"user_cf_lists", "user_neighbors"} & set(asked)
