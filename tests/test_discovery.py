@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from encore.operators import bootstrap_intervals, item_based_candidates, list_reach, song_weights, transitions
+from encore.operators import bootstrap_intervals, item_based_candidates, list_reach, song_weights, transitions, vector_search
 from encore.operators.serving import popular_fallback
 from encore.operators.similarity import neighbor_table
 from encore.operators.song_weights import non_negative_weights
@@ -211,6 +211,15 @@ def test_search_holds_one_copy_of_a_block_at_a_time(spark):
     assert {(r["item"], r["rank"]) for r in best.collect()} == {(49, 1), (48, 2)}
 
 
+def test_search_sends_few_copies_of_short_items(spark, monkeypatch):
+    sent, best = [], vector_search._best
+    monkeypatch.setattr(vector_search, "_best", lambda queries, items, partitions: sent.append(items.count()) or best(queries, items, partitions))
+    held = spark.range(1, 401).select(F.col("id").alias("item"), F.array(F.col("id").cast("float")).alias("vector"))
+    asked = spark.range(100).select(F.col("id").alias("query"), F.array(F.lit(1.0)).alias("vector"), F.lit(2).alias("m"))
+    assert {(r["item"], r["rank"]) for r in top_products(asked, held, 10).collect()} == {(400, 1), (399, 2)}
+    assert sent[1] <= 2 * 400
+
+
 def test_new_members_are_served_from_their_vectors(spark, sf001, trained):
     rows = discovery.serve_new_members_als(spark, sf001).collect()
     members, factors = trained.stored_new_members()
