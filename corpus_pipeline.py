@@ -44,10 +44,10 @@ def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     n_tokens. `training_order.read_slots` reads the folder from any slot.
     """
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks:
-        sequences = training_order.sequences_in_order(docs, ranks.read())
+        places, sequences = training_order.places_and_sequences(docs, ranks.read())
     folder = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
     training_order.write_shards(sequences, folder)
-    return sequences.select(F.lit(folder).alias("folder"), "shard", "slot", "doc_id", "part", "n_tokens")
+    return places.select(F.lit(folder).alias("folder"), "shard", "slot", "doc_id", "part", "n_tokens")
 
 
 STAGES = [

@@ -101,30 +101,31 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
-    """One row per document: doc_id, its number of sequences and its compressed token IDs."""
+    """One row per document: doc_id, n_sequences, n_ids, its compressed token IDs and content, a hash of these."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("struct<n_sequences: bigint, ids: binary>")
+    @F.arrow_udf("struct<n_sequences: bigint, n_ids: bigint, ids: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, packer = WordEncoder(shared.value), zstandard.ZstdCompressor(level=3)
         end = np.array([encoder.end_of_text], "<u2").tobytes()
         for texts in batches:
-            counts, packed = [], []
+            sizes, packed = [], []
             for text in texts:
                 ids = encoder.encode(text.as_py()) + end
-                counts.append(-(-len(ids) // (2 * length)))
+                sizes.append(len(ids) // 2)
                 packed.append(packer.compress(ids))
-            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], ["n_sequences", "ids"])
+            n_ids = np.array(sizes, np.int64)
+            columns = [pa.array(-(-n_ids // length)), pa.array(n_ids), pa.array(packed, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["n_sequences", "n_ids", "ids"])
 
     bound_text_batches(docs.sparkSession)
-    return docs.select("doc_id", encode(text_or_empty()).alias("encoded")).select("doc_id", "encoded.*")
+    return docs.select("doc_id", encode(text_or_empty()).alias("encoded")).select("doc_id", "encoded.*", F.xxhash64("encoded.ids").alias("content"))
 
 
 def in_fixed_order(encoded: DataFrame, n_documents: int) -> DataFrame:
     """Deal encoded documents into partitions and sort them there, both by their content alone."""
-    content = F.xxhash64("ids")
     partitions = min(MOST_PARTITIONS, max(1, -(-n_documents // DOCUMENTS_PER_PARTITION)))
-    return encoded.repartition(partitions, F.col("doc_id"), content).sortWithinPartitions("doc_id", content)
+    return encoded.repartition(partitions, "doc_id", "content").sortWithinPartitions("doc_id", "content")
 
 
 def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: int = 20, per_shard: int = 8192, most_shards: int = 50_000) -> DataFrame:
@@ -143,15 +144,39 @@ def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: in
     so another cluster or another split into files gives the same shards.
     """
     encoded = keep(in_fixed_order(encode_documents(docs, ranks, length), docs.count()))
-    found = encoded.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum("n_sequences").alias("n")).orderBy("partition").collect()
+    return _in_slots(encoded, encoded, length, key, per_shard, most_shards)
+
+
+def places_and_sequences(
+    docs: DataFrame, ranks: bytes, length: int = 512, key: int = 20, per_shard: int = 8192, most_shards: int = 50_000
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `sequences_in_order` twice: without their tokens, and whole.
+
+    Only the documents' sizes are stored. Each use of the whole sequences
+    encodes the documents again, which takes more time but less disk than
+    storing them encoded. `docs` must give the same rows each time.
+    """
+    encoded = in_fixed_order(encode_documents(docs, ranks, length), docs.count())
+    sizes = keep(encoded.drop("ids"))
+    places, sequences = (_in_slots(documents, sizes, length, key, per_shard, most_shards) for documents in (sizes, encoded))
+    return places, sequences
+
+
+def _in_slots(documents: DataFrame, sizes: DataFrame, length: int, key: int, per_shard: int, most_shards: int) -> DataFrame:
+    """Cut documents in their fixed order into sequences and deal these into shards; without ids, there are no tokens.
+
+    sizes holds the same documents in the same partitions, stored.
+    """
+    found = sizes.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum("n_sequences").alias("n")).orderBy("partition").collect()
     starts, total = {}, 0
     for row in found:
         starts[row["partition"]] = total
         total += row["n"]
     per_shard = max(per_shard, -(-total // most_shards))
-    shared = docs.sparkSession.sparkContext.broadcast(starts)
-    columns = ["doc_id", "part", "n_tokens", "slot", "tokens"]
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    shared = documents.sparkSession.sparkContext.broadcast(starts)
+    whole = "ids" in documents.columns
+    columns = ["doc_id", "part", "n_tokens", "slot"] + ["tokens"] * whole
+    id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -161,24 +186,25 @@ def sequences_in_order(docs: DataFrame, ranks: bytes, length: int = 512, key: in
             n = int(counts.sum())
             document = np.repeat(np.arange(len(counts)), counts)
             part = np.arange(n) - np.repeat(np.cumsum(counts) - counts, counts)
-            tokens = np.full((n, length), PADDING, "<u2")
-            flat, at = tokens.reshape(-1), 0
-            for packed, count in zip(batch.column("ids"), counts.tolist()):
-                ids = np.frombuffer(unpacker.decompress(packed.as_py()), "<u2")
-                flat[at : at + len(ids)] = ids
-                at += count * length
+            used = np.minimum(batch.column("n_ids").to_numpy()[document] - part * length, length)
             slots = permute(np.arange(start, start + n), total, key)
             start += n
-            records = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), n, [None, pa.py_buffer(flat)]).cast(pa.binary())
-            used = (tokens != PADDING).sum(axis=1, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(document)), pa.array(part, pa.int32()), pa.array(used), pa.array(slots), records], names=columns)
-
-    bound_text_batches(docs.sparkSession)
-    made = encoded.mapInArrow(cut, f"doc_id {id_type}, part int, n_tokens int, slot bigint, tokens binary")
+            made = [batch.column("doc_id").take(pa.array(document)), pa.array(part, pa.int32()), pa.array(used, pa.int32()), pa.array(slots)]
+            if whole:
+                flat, at = np.full(n * length, PADDING, "<u2"), 0
+                for packed, count in zip(batch.column("ids"), counts.tolist()):
+                    ids = np.frombuffer(unpacker.decompress(packed.as_py()), "<u2")
+                    flat[at : at + len(ids)] = ids
+                    at += count * length
+                made.append(pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), n, [None, pa.py_buffer(flat)]).cast(pa.binary()))
+            yield pa.RecordBatch.from_arrays(made, names=columns)
+
+    bound_text_batches(documents.sparkSession)
+    made = documents.mapInArrow(cut, f"doc_id {id_type}, part int, n_tokens int, slot bigint" + ", tokens binary" * whole)
     shard = F.floor(F.col("slot") / per_shard).cast("int")
     dealt = made.withColumn("shard", shard).repartitionById(max(1, -(-total // per_shard)), F.col("shard"))
     slot = F.col("slot").alias("slot", metadata={"per_shard": per_shard, "length": length})
-    return dealt.sortWithinPartitions("slot").select("shard", slot, "doc_id", "part", "n_tokens", "tokens")
+    return dealt.sortWithinPartitions("slot").select("shard", slot, "doc_id", "part", "n_tokens", *columns[4:])
 
 
 def write_shards(sequences: DataFrame, folder: str) -> None:

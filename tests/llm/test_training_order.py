@@ -3,7 +3,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from encore.llm.training_order import PADDING, WordEncoder, permute, read_slots, sequences_in_order, write_shards
+from encore.llm.training_order import PADDING, WordEncoder, permute, places_and_sequences, read_slots, sequences_in_order, write_shards
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,15 @@ def test_order_does_not_depend_on_how_the_input_is_split(make_docs, odd_rows, vo
     docs = make_docs(odd_rows)
     orders = [[(r["slot"], r["doc_id"], bytes(r["tokens"])) for r in sequences_in_order(docs.repartition(n), vocabulary, length=64).orderBy("slot").collect()] for n in (1, 5)]
     assert orders[0] == orders[1]
+
+
+def test_sequences_without_stored_documents_are_the_same(spark, make_docs, odd_rows, vocabulary, monkeypatch):
+    monkeypatch.setattr("encore.llm.training_order.DOCUMENTS_PER_PARTITION", 3)
+    stored = []
+    monkeypatch.setattr("encore.llm.training_order.keep", lambda df: stored.append(df.columns) or df.checkpoint())
+    docs = make_docs(odd_rows)
+    places, sequences = places_and_sequences(docs, vocabulary, length=64, per_shard=100)
+    assert stored == [["doc_id", "n_sequences", "n_ids", "content"]]
+    expected = sequences_in_order(docs, vocabulary, length=64, per_shard=100)
+    assert sequences.collect() == expected.collect()
+    assert places.collect() == expected.drop("tokens").collect()
